@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.operators.cells import invalid_demand
 from peakcast.plans import demand_reports as dr
+from peakcast.plans import weather_reports as wr
 from peakcast.session import output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -102,3 +103,36 @@ def validate_demand_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     demand = _demand(spark, tables_dir)
     sinks.write_table(invalid_demand(demand), output_path(spark, "demand_quarantine"))
     return dr.validate_demand_rows(demand)
+
+
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_hourly")
+
+
+def weather_hourly_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.weather_hourly_dedup(_weather(spark, tables_dir))
+
+
+def weather_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.weather_daily_max(_weather(spark, tables_dir))
+
+
+def degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.degree_days(_weather(spark, tables_dir))
+
+
+def weather_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.weather_flag_summary(_weather(spark, tables_dir))
+
+
+def weather_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.weather_column_profile(_weather(spark, tables_dir))
+
+
+def fill_weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.fill_weather_gaps(_weather(spark, tables_dir))
+
+
+def area_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wr.area_weather_coverage(_demand(spark, tables_dir), _weather(spark, tables_dir),
+                                    read_table(spark, tables_dir, "load_areas"))

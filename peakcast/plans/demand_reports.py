@@ -342,7 +342,8 @@ def validate_demand_rows(demand: DataFrame) -> DataFrame:
     n_all = F.count("*").over(Window.partitionBy(*key))
     n_file = F.count("*").over(Window.partitionBy(*key, "source_file"))
     n_value = F.count("*").over(Window.partitionBy(*key, "demand"))
-    revised = (versions.where(n_all - n_file - n_value + 1 > 0)
+    revised = (versions.withColumn("_others", n_all - n_file - n_value + 1)
+               .where(F.col("_others") > 0)
                .select(*key, "source_file").distinct()
                .groupBy("source_file").agg(F.count("*").alias("revised_keys")))
     out = counts.join(dup, "source_file", "left").join(revised, "source_file", "left")
