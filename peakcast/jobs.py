@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peakcast.operators.cells import invalid_demand
 from peakcast.plans import demand_reports as dr
 from peakcast.plans import weather_reports as wr
-from peakcast.session import output_path
+from peakcast.plans import forecast_feeds as ff
+from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
 
@@ -136,3 +137,80 @@ def fill_weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wr.area_weather_coverage(_demand(spark, tables_dir), _weather(spark, tables_dir),
                                     read_table(spark, tables_dir, "load_areas"))
+
+
+DEFAULT_SNAPSHOT_DATE = dt.date(2018, 12, 1)
+DEFAULT_RANGE_START = dt.datetime(2018, 11, 1, 0, 0)
+DEFAULT_RANGE_END = dt.datetime(2018, 12, 31, 23, 0)
+
+
+def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "forecast_reports")
+
+
+def _forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, _ = ff.parse_forecast_reports(_reports(spark, tables_dir))
+    return rows
+
+
+def ingest_forecast_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the XML reports; write one snapshot per issue date and quarantine bad documents.
+
+    Snapshots land in ``forecast_snapshots/issue_date=...``; only the issue
+    dates parsed in this run are replaced.
+    """
+    rows, quarantine = ff.parse_forecast_reports(_reports(spark, tables_dir))
+    rows = cut_lineage(rows)
+    sinks.write_partitions(rows, output_path(spark, "forecast_snapshots"), ["issue_date"])
+    sinks.write_table(quarantine, output_path(spark, "forecast_quarantine"))
+    return rows
+
+
+def forecast_report_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    check = cut_lineage(ff.forecast_report_check(_reports(spark, tables_dir)))
+    sinks.write_table(check.where(~check["well_formed"]), output_path(spark, "forecast_check_quarantine"))
+    return check
+
+
+def forecast_hour_24_rolled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ff.forecast_hour_24_rolled(_forecast_rows(spark, tables_dir))
+
+
+def latest_forecast_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ff.latest_forecast_merge(_forecast_rows(spark, tables_dir))
+
+
+def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ff.forecast_revision_spread(_forecast_rows(spark, tables_dir))
+
+
+def read_forecast_snapshot(spark: SparkSession, tables_dir: str,
+                           as_of: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    return ff.read_forecast_snapshot(_forecast_rows(spark, tables_dir), as_of)
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ff.forecast_accuracy(_forecast_rows(spark, tables_dir), _demand(spark, tables_dir))
+
+
+def _weather_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_forecasts")
+
+
+def ingest_weather_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """120 hourly local-time rows per valid response; invalid bodies are quarantined."""
+    forecasts = _weather_forecasts(spark, tables_dir)
+    sinks.write_table(ff.quarantined_forecasts(forecasts), output_path(spark, "weather_forecast_quarantine"))
+    hourly = ff.upsample_weather(forecasts, read_table(spark, tables_dir, "weather_stations"))
+    return hourly.drop("requested_at")
+
+
+def weather_forecast_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    forecasts = _weather_forecasts(spark, tables_dir)
+    sinks.write_table(ff.quarantined_forecasts(forecasts), output_path(spark, "weather_forecast_quarantine"))
+    return ff.weather_forecast_check(forecasts)
+
+
+def weather_api_range(spark: SparkSession, tables_dir: str, start: dt.datetime = DEFAULT_RANGE_START,
+                      end: dt.datetime = DEFAULT_RANGE_END) -> DataFrame:
+    return ff.weather_api_range(_weather_forecasts(spark, tables_dir), start, end)
