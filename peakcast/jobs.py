@@ -16,6 +16,7 @@ from peakcast.operators.cells import invalid_demand
 from peakcast.plans import demand_reports as dr
 from peakcast.plans import weather_reports as wr
 from peakcast.plans import forecast_feeds as ff
+from peakcast.plans import features as fe
 from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -214,3 +215,40 @@ def weather_forecast_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_api_range(spark: SparkSession, tables_dir: str, start: dt.datetime = DEFAULT_RANGE_START,
                       end: dt.datetime = DEFAULT_RANGE_END) -> DataFrame:
     return ff.weather_api_range(_weather_forecasts(spark, tables_dir), start, end)
+
+
+DEFAULT_SCORING_DATE = dt.date(2018, 12, 1)
+
+
+def _areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "load_areas")
+
+
+def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_stations")
+
+
+def hourly_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fe.hourly_training_table(_demand(spark, tables_dir), _weather(spark, tables_dir),
+                                    _areas(spark, tables_dir))
+
+
+def hourly_series_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fe.hourly_series_long(hourly_training_table(spark, tables_dir))
+
+
+def daily_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fe.daily_training_table(_demand(spark, tables_dir), _weather(spark, tables_dir),
+                                   _areas(spark, tables_dir))
+
+
+def daily_scoring_table(spark: SparkSession, tables_dir: str,
+                        as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
+    return fe.daily_scoring_table(_reports(spark, tables_dir), _weather_forecasts(spark, tables_dir),
+                                  _stations(spark, tables_dir), _areas(spark, tables_dir), as_of)
+
+
+def forecast_outlook(spark: SparkSession, tables_dir: str,
+                     as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
+    return fe.forecast_outlook(_reports(spark, tables_dir), _weather_forecasts(spark, tables_dir),
+                               _stations(spark, tables_dir), _areas(spark, tables_dir), as_of)
