@@ -17,6 +17,7 @@ from peakcast.plans import demand_reports as dr
 from peakcast.plans import weather_reports as wr
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans import features as fe
+from peakcast.plans import validation as va
 from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -252,3 +253,45 @@ def forecast_outlook(spark: SparkSession, tables_dir: str,
                      as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
     return fe.forecast_outlook(_reports(spark, tables_dir), _weather_forecasts(spark, tables_dir),
                                _stations(spark, tables_dir), _areas(spark, tables_dir), as_of)
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.stratified_folds(daily_training_table(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.class_balance(daily_training_table(spark, tables_dir))
+
+
+def _scored_by_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cut_lineage(va.with_folds(daily_training_table(spark, tables_dir)).select(
+        "area_id", "date", "fold", "label", "demand_max"))
+
+
+def roc_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.roc_by_fold(_scored_by_demand(spark, tables_dir)).select(
+        "fold", "point", "threshold", "fpr", "tpr")
+
+
+def fold_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.fold_auc(_scored_by_demand(spark, tables_dir))
+
+
+def roc_on_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.roc_on_grid(_scored_by_demand(spark, tables_dir))
+
+
+def mean_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.mean_roc(_scored_by_demand(spark, tables_dir))
+
+
+def auc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.auc_summary(_scored_by_demand(spark, tables_dir))
+
+
+def peak_day_weather_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.peak_day_weather_contrast(daily_training_table(spark, tables_dir))
+
+
+def temperature_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.temperature_sensitivity(daily_training_table(spark, tables_dir))
