@@ -18,6 +18,7 @@ from peakcast.plans import weather_reports as wr
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans import features as fe
 from peakcast.plans import validation as va
+from peakcast.plans import classifier as cl
 from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -295,3 +296,65 @@ def peak_day_weather_contrast(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def temperature_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.temperature_sensitivity(daily_training_table(spark, tables_dir))
+
+
+def _train_daily_model(spark: SparkSession, tables_dir: str) -> cl.PeakModel:
+    """Fit the daily classifier on all history and store it with its feature list."""
+    training = cut_lineage(daily_training_table(spark, tables_dir))
+    model = cl.fit(training, fe.DAILY_FEATURES, cl.DAILY_PARAMS)
+    cl.save(model, output_path(spark, "daily_model"))
+    return model
+
+
+def daily_peak_risk(spark: SparkSession, tables_dir: str,
+                    as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
+    """Peak-day probability for each upcoming forecast day of each area.
+
+    The model and its feature list go to ``daily_model``; keyed predictions to
+    ``daily_predictions``.
+    """
+    model = _train_daily_model(spark, tables_dir)
+    rows = daily_scoring_table(spark, tables_dir, as_of)
+    scored = cl.with_steps(cl.score(model, rows, ["area_id", "date"]), "area_id", "date")
+    preds = cut_lineage(scored.select("area_id", "date", "step", "prediction", "p0", "p1"))
+    sinks.write_table(preds, output_path(spark, "daily_predictions"))
+    return preds
+
+
+def export_predictions_text(spark: SparkSession, tables_dir: str,
+                            as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
+    """Daily predictions as two headerless text files (classes; p0,p1) in %.18e notation."""
+    preds = daily_peak_risk(spark, tables_dir, as_of)
+    lines = sinks.prediction_lines(preds)
+    ordered = lines.orderBy("area_id", "date")
+    root = output_path(spark, "prediction_text")
+    sinks.write_text_lines(ordered, "class_line", f"{root}/classes")
+    sinks.write_text_lines(ordered, "prob_line", f"{root}/probabilities")
+    return lines
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily features ranked by how many tree nodes split on them."""
+    model = _train_daily_model(spark, tables_dir)
+    return cl.split_counts(spark, output_path(spark, "daily_model"), model.features)
+
+
+def _daily_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    training = cut_lineage(daily_training_table(spark, tables_dir))
+    return cl.cross_validate(training, fe.DAILY_FEATURES, ["area_id", "date"], ["area_id", "date"],
+                             cl.DAILY_VALIDATION_PARAMS)
+
+
+def daily_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.fold_report(_daily_out_of_fold(spark, tables_dir))
+
+
+def oof_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cl.calibration(_daily_out_of_fold(spark, tables_dir))
+
+
+def hourly_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    training = cut_lineage(hourly_training_table(spark, tables_dir))
+    oof = cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"],
+                            cl.HOURLY_PARAMS)
+    return cl.fold_report(oof)

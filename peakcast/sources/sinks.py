@@ -23,3 +23,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """One line per row, no header; part files follow ``df``'s sort order."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+def prediction_lines(preds: DataFrame) -> DataFrame:
+    """Keyed text lines: the class, and 'p0,p1', each with 18 digits in exponent form."""
+    from pyspark.sql import functions as F
+    fmt = "%.18e"
+    return preds.select(
+        "area_id", "date",
+        F.format_string(fmt, F.col("prediction").cast("double")).alias("class_line"),
+        F.concat(F.format_string(fmt, F.col("p0")), F.lit(","), F.format_string(fmt, F.col("p1"))).alias("prob_line"))
