@@ -19,6 +19,7 @@ from peakcast.plans import forecast_feeds as ff
 from peakcast.plans import features as fe
 from peakcast.plans import validation as va
 from peakcast.plans import classifier as cl
+from peakcast.plans import forecaster as fc
 from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -358,3 +359,40 @@ def hourly_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     oof = cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"],
                             cl.HOURLY_PARAMS)
     return cl.fold_report(oof)
+
+
+def series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """24-hour forecasts of every area's six hourly series on the area's shared horizon."""
+    series = cut_lineage(hourly_series_long(spark, tables_dir))
+    horizon = forecast_horizon_frame(spark, tables_dir)
+    return fc.series_forecast(series, horizon)
+
+
+def hourly_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling-origin errors of the forecaster per area, metric, origin and horizon hour."""
+    return fc.backtest(cut_lineage(hourly_series_long(spark, tables_dir)))
+
+
+def hourly_peak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-24-hour forecasts of six measures per area and each hour's peak-band probability.
+
+    Predictions are written with their keys to ``hourly_predictions``.
+    """
+    from pyspark.sql import functions as F
+    from peakcast.functions.timecols import hour_ending_parts
+
+    training = cut_lineage(hourly_training_table(spark, tables_dir))
+    model = cl.fit(training, fe.HOURLY_FEATURES, cl.HOURLY_PARAMS)
+    cl.save(model, output_path(spark, "hourly_model"))
+    series = fe.hourly_series_long(training)
+    horizon = dr.forecast_horizon_frame(_demand(spark, tables_dir))
+    forecasts = fc.series_forecast(series, horizon)
+    wide = forecasts.groupBy("area_id", "ts").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("yhat"))).alias(m) for m in fe.HOURLY_SERIES])
+    _, hour = hour_ending_parts("ts")
+    rows = wide.select("area_id", "ts", *fe.HOURLY_SERIES, hour.alias("hour"), F.month("ts").alias("month"),
+                       F.dayofmonth("ts").alias("day"), F.weekday("ts").alias("weekday"))
+    scored = cl.score(model, rows, ["area_id", "ts", *fe.HOURLY_SERIES])
+    preds = cut_lineage(scored)
+    sinks.write_table(preds, output_path(spark, "hourly_predictions"))
+    return preds
