@@ -20,6 +20,7 @@ from peakcast.plans import features as fe
 from peakcast.plans import validation as va
 from peakcast.plans import classifier as cl
 from peakcast.plans import forecaster as fc
+from peakcast.plans import history as hi
 from peakcast.session import cut_lineage, output_path
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
@@ -396,3 +397,34 @@ def hourly_peak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = cut_lineage(scored)
     sinks.write_table(preds, output_path(spark, "hourly_predictions"))
     return preds
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def refresh_demand_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rewrite ``demand_history`` (partitioned by year) from the landed demand files.
+
+    Unparseable lines go to ``demand_history_quarantine`` with path and line number.
+    """
+    rows, bad = hi.parse_demand_history(_landed(spark, tables_dir), as_of)
+    path = output_path(spark, "demand_history")
+    sinks.write_table(bad, output_path(spark, "demand_history_quarantine"))
+    sinks.write_table(rows, path, ["year"])
+    return spark.read.parquet(path).select(
+        "area_code", "date", "hour", "market_demand", "demand", "year", "file_path")
+
+
+def refresh_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite ``weather_history`` (partitioned by year) from the landed weather files."""
+    from pyspark.sql import functions as F
+    rows, bad = hi.parse_weather_history(_landed(spark, tables_dir))
+    path = output_path(spark, "weather_history")
+    sinks.write_table(bad, output_path(spark, "weather_history_quarantine"))
+    sinks.write_table(rows.withColumn("year", F.year("ts")), path, ["year"])
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def landed_file_check(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return hi.landed_file_check(_landed(spark, tables_dir), as_of)
