@@ -428,3 +428,23 @@ def refresh_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_file_check(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return hi.landed_file_check(_landed(spark, tables_dir), as_of)
+
+
+def demand_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed demand rows into the current table under ``demand_stream``."""
+    from peakcast.sources.tables import table_path
+    from peakcast.streaming.demand_upsert import demand_stream_upsert as run
+    from peakcast.streaming.upsert import state_folder
+    source = table_path(tables_dir, "demand_hourly")
+    return run(spark, tables_dir, state_folder(output_path(spark, "demand_stream"), source),
+               file_filter="demand_hourly.parquet")
+
+
+def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream weather forecast responses into the current hourly forecast under ``weather_stream``."""
+    from peakcast.sources.tables import table_path
+    from peakcast.streaming.upsert import state_folder
+    from peakcast.streaming.weather_latest import weather_forecast_stream_latest as run
+    source = table_path(tables_dir, "weather_forecasts")
+    return run(spark, tables_dir, _stations(spark, tables_dir),
+               state_folder(output_path(spark, "weather_stream"), source), file_filter="weather_forecasts.parquet")
