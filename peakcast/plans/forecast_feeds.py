@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.timecols import hour_ending_ts
@@ -23,9 +23,14 @@ REPORT_COLUMNS = ["area_id", "issue_date", "date", "hour", "demand", "file_name"
 
 
 def latest_copy(reports: DataFrame) -> DataFrame:
-    """One report per file name: the latest received copy (then the larger id)."""
-    w = Window.partitionBy("file_name").orderBy(F.desc("received_at"), F.desc("report_id"))
-    return reports.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    """One report per file name: the latest received copy (then the larger id).
+
+    An aggregate, not a window: copies are combined map-side, so a file
+    landed many times never gathers in one task.
+    """
+    cols = [c for c in reports.columns if c != "file_name"]
+    best = F.max_by(F.struct(*cols), F.struct("received_at", "report_id"))
+    return reports.groupBy("file_name").agg(best.alias("_r")).select("file_name", *[F.col(f"_r.{c}") for c in cols])
 
 
 def parse_forecast_reports(reports: DataFrame, max_days: int = 35) -> tuple[DataFrame, DataFrame]:
@@ -51,13 +56,13 @@ def forecast_report_check(reports: DataFrame, max_days: int = 35) -> DataFrame:
     empty = F.expr(
         f"aggregate(slice(doc.DocBody.ZonalDemands, 1, {max_days}), 0, (acc, d) -> acc + "
         f"size(filter({entries}, e -> e.EnergyMW IS NULL OR trim(e.EnergyMW) = '')))")
-    copies = F.count("*").over(Window.partitionBy("file_name"))
-    return parsed.select(
+    copies = reports.groupBy("file_name").agg(F.count("*").alias("copies"))
+    return parsed.join(copies, "file_name").select(
         "report_id", "file_name", good.alias("well_formed"),
         F.when(good, F.coalesce(F.size("doc.DocBody.ZonalDemands"), F.lit(0))).cast("int").alias("days"),
         F.when(good, hours).cast("int").alias("hours"),
         F.when(good, empty).cast("int").alias("empty_values"),
-        copies.alias("copies"))
+        "copies")
 
 
 def forecast_hour_24_rolled(rows: DataFrame) -> DataFrame:

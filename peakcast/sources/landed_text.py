@@ -25,9 +25,10 @@ FILE_KEY = ["_file_row"]
 
 
 def latest_fetch(files: DataFrame) -> DataFrame:
-    """One row per file path: the latest fetch."""
-    w = Window.partitionBy("file_path").orderBy(F.desc("fetched_at"))
-    return files.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    """One row per file path: the latest fetch (an aggregate, combined map-side)."""
+    cols = [c for c in files.columns if c != "file_path"]
+    best = F.max_by(F.struct(*cols), F.struct("fetched_at", F.length("body")))
+    return files.groupBy("file_path").agg(best.alias("_r")).select("file_path", *[F.col(f"_r.{c}") for c in cols])
 
 
 def file_lines(files: DataFrame, carry: list[str] | None = None) -> DataFrame:
