@@ -27,3 +27,13 @@ def profile_columns(df: DataFrame, sparse_threshold: float = 0.8) -> DataFrame:
 def sparse_columns(profile: DataFrame) -> list[str]:
     """Names of the columns the profile marks as too sparse (its one-row-per-column result)."""
     return [r["column"] for r in profile.where(~F.col("kept")).select("column").collect()]
+
+
+def drop_sparse_columns(df: DataFrame, sparse_threshold: float = 0.8, keep: list[str] | None = None) -> DataFrame:
+    """``df`` without the columns whose null share is at least ``sparse_threshold``.
+
+    The profile is one aggregate; only its one row per column reaches the
+    driver.  Columns in ``keep`` are never dropped.
+    """
+    keep = set(keep or [])
+    return df.drop(*[c for c in sparse_columns(profile_columns(df, sparse_threshold)) if c not in keep])

@@ -33,3 +33,9 @@ def prediction_lines(preds: DataFrame) -> DataFrame:
         "area_id", "date",
         F.format_string(fmt, F.col("prediction").cast("double")).alias("class_line"),
         F.concat(F.format_string(fmt, F.col("p0")), F.lit(","), F.format_string(fmt, F.col("p1"))).alias("prob_line"))
+
+
+def read_snapshot(spark, path: str, issue_date) -> DataFrame:
+    """The written forecast snapshot of one issue date; the filter prunes to its partition."""
+    from pyspark.sql import functions as F
+    return spark.read.parquet(path).where(F.col("issue_date") == F.lit(issue_date))

@@ -60,6 +60,7 @@ def test_quantiles_within_rank_bound(spark, sf_small):
 
 
 def test_worked_peak_hour_tie_goes_to_earliest(spark):
+    # Made-up rows for the test: a tie at hours 17 and 18, an hour 25 and a null demand.
     rows = [
         (1, 9, "2018-06-25", 14, 50.0), (1, 9, "2018-06-25", 17, 80.0),
         (1, 9, "2018-06-25", 18, 80.0), (1, 9, "2018-06-26", 3, 10.0),

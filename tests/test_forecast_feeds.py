@@ -166,3 +166,47 @@ def test_weather_check_counts(spark, odd_dir):
         assert row["no_main"] == sum(1 for p in lst if p.get("main") is None)
         assert row["null_temp"] == sum(1 for p in lst if (p.get("main") or {}).get("temp") is None)
         assert row["spacing_ok"] == all(b - a == 10800 for a, b in zip(dts, dts[1:]))
+
+
+def test_revision_spread_and_snapshot(spark, odd_dir):
+    rows = brute_reports(odd_dir)
+    cells = {}
+    for (area, issue, date, hour), v in rows.items():
+        if v is not None:
+            cells.setdefault((area, date, hour), {})[issue] = v
+    want = {}
+    for key, by_issue in cells.items():
+        if len(by_issue) >= 2:
+            vals = list(by_issue.values())
+            want[key] = (len(by_issue), min(vals), max(vals), max(vals) - min(vals), by_issue[max(by_issue)])
+    got = {(r["area_id"], r["date"], r["hour"]): (r["issues"], r["min_demand"], r["max_demand"], r["spread"],
+                                                   r["latest_demand"])
+           for r in jobs.forecast_revision_spread(spark, odd_dir).collect()}
+    assert got == want
+    day = dt.date(2018, 12, 1)
+    snap = {(r["area_id"], r["issue_date"], r["date"], r["hour"]): r["demand"]
+            for r in jobs.read_forecast_snapshot(spark, odd_dir, day).collect()}
+    assert snap == {k: v for k, v in rows.items() if k[1] == day}
+
+
+def test_forecast_accuracy(spark, sf_small):
+    rows = brute_reports(sf_small)
+    con = duck(sf_small)
+    actual = {(a, d, h): v for a, d, h, v in con.execute(
+        """SELECT area_id, date, hour, avg(demand) FROM demand_hourly
+           WHERE hour BETWEEN 1 AND 24 AND demand IS NOT NULL AND demand >= 0 GROUP BY 1, 2, 3""").fetchall()}
+    groups = {}
+    for (area, issue, date, hour), v in rows.items():
+        if v is None or (area, date, hour) not in actual:
+            continue
+        groups.setdefault((area, (date - issue).days), []).append((v, actual[(area, date, hour)]))
+    got = {(r["area_id"], r["lead_day"]): r for r in jobs.forecast_accuracy(spark, sf_small).collect()}
+    assert set(got) == set(groups)
+    for key, pairs in groups.items():
+        err = np.array([f - a for f, a in pairs])
+        r = got[key]
+        assert r["pairs"] == len(pairs)
+        assert r["mae"] == pytest.approx(np.abs(err).mean())
+        assert r["bias"] == pytest.approx(err.mean())
+        pos = [abs(f - a) / a for f, a in pairs if a > 0]
+        assert (r["mape"] is None and not pos) or r["mape"] == pytest.approx(np.mean(pos))
