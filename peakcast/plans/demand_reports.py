@@ -432,32 +432,43 @@ FROM s
 """
 
 
-def label_peak_hours(demand: DataFrame, k: int = 5, radius: int = 3) -> DataFrame:
-    """Peak-band labels of every cell under the three anchoring rules.
+ANCHORS = ("peak", "whole_day", "midnight")
+
+
+def peak_band_labels(cells: DataFrame, anchor: str = "peak", k: int = 5, radius: int = 3) -> DataFrame:
+    """(area_id, ts, label) for every cell under one peak-band rule.
 
     ``peak``: hours within ``radius`` of a top day's peak hour; ``whole_day``:
-    every hour of a top day; ``midnight``: 00:00, 21:00, 22:00 and 23:00 of
-    the top calendar days of the hour-ending timestamp, the band the original
-    hourly model actually trained on.
+    every hour of a top day (both rank delivery dates); ``midnight``: 00:00,
+    21:00, 22:00 and 23:00 of the top calendar days of the hour-ending
+    timestamp, the band the original hourly model actually trained on.
     """
-    cells = demand_cells(demand).select("area_id", "date", "hour", "ts", "demand")
-    top = (top_k_days(daily_peaks(cells, ["area_id"]), ["area_id"], k)
-           .select("area_id", "date", "peak_hour", F.lit(True).alias("top")))
-    by_date = cells.join(top, ["area_id", "date"], "left")
-    peak = by_date.select("area_id", "ts", F.lit("peak").alias("anchor"),
-                          F.when(F.col("top") & (F.abs(F.col("hour") - F.col("peak_hour")) <= radius), 1)
-                          .otherwise(0).alias("label"))
-    whole = by_date.select("area_id", "ts", F.lit("whole_day").alias("anchor"),
-                           F.when(F.col("top"), 1).otherwise(0).alias("label"))
-    clock = cells.withColumn("cday", F.to_date("ts"))
-    cday_max = clock.groupBy("area_id", "cday").agg(F.max("demand").alias("daily_max"))
-    ctop = (top_k_days(cday_max, ["area_id"], k, day="cday")
-            .select("area_id", "cday", F.lit(True).alias("top")))
-    band = F.hour("ts").isin(0, 21, 22, 23)
-    midnight = (clock.join(ctop, ["area_id", "cday"], "left")
-                .select("area_id", "ts", F.lit("midnight").alias("anchor"),
-                        F.when(F.col("top") & band, 1).otherwise(0).alias("label")))
-    return peak.unionByName(whole).unionByName(midnight)
+    if anchor not in ANCHORS:
+        raise ValueError(f"anchor must be one of {ANCHORS}")
+    cells = cells.select("area_id", "date", "hour", "ts", "demand")
+    if anchor == "midnight":
+        clock = cells.withColumn("cday", F.to_date("ts"))
+        cday_max = clock.groupBy("area_id", "cday").agg(F.max("demand").alias("daily_max"))
+        top = (top_k_days(cday_max, ["area_id"], k, day="cday")
+               .select("area_id", "cday", F.lit(True).alias("top")))
+        hit = F.col("top") & F.hour("ts").isin(0, 21, 22, 23)
+        joined = clock.join(top, ["area_id", "cday"], "left")
+    else:
+        top = (top_k_days(daily_peaks(cells, ["area_id"]), ["area_id"], k)
+               .select("area_id", "date", "peak_hour", F.lit(True).alias("top")))
+        joined = cells.join(top, ["area_id", "date"], "left")
+        hit = F.col("top")
+        if anchor == "peak":
+            hit = hit & (F.abs(F.col("hour") - F.col("peak_hour")) <= radius)
+    return joined.select("area_id", "ts", F.when(hit, 1).otherwise(0).alias("label"))
+
+
+def label_peak_hours(demand: DataFrame, k: int = 5, radius: int = 3) -> DataFrame:
+    """Peak-band labels of every cell under each of the three anchoring rules."""
+    cells = demand_cells(demand)
+    parts = [peak_band_labels(cells, a, k, radius).select("area_id", "ts", F.lit(a).alias("anchor"), "label")
+             for a in ANCHORS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 LABEL_PEAK_HOURS_SQL = f"""

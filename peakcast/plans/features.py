@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from peakcast.functions.timecols import calendar_columns, hour_ending_ts, weekday_monday0
 from peakcast.operators.cells import demand_cells
 from peakcast.operators.pivot import hour_columns
-from peakcast.operators.topk import daily_peaks, label_top_days, top_k_days
+from peakcast.operators.topk import label_top_days
+from peakcast.plans.demand_reports import peak_band_labels
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans.weather_reports import hourly_readings
 
@@ -37,24 +38,23 @@ HOURLY_SERIES = ["market_demand", "demand", "temp", "dew", "hum", "press"]
 
 
 def hourly_training_table(demand: DataFrame, weather: DataFrame, areas: DataFrame,
-                          k: int = 5, radius: int = 3) -> DataFrame:
+                          k: int = 5, radius: int = 3, anchor: str = "peak") -> DataFrame:
     """One row per area and valid demand hour with ten features and a peak-band label.
 
-    The label is 1 on the hours of each year's top-``k`` days (per area) that
-    lie within ``radius`` hours of that day's peak hour.
+    By default the label is 1 on the hours of each year's top-``k`` days (per
+    area) within ``radius`` hours of that day's peak hour; ``anchor`` selects
+    another band rule (see ``demand_reports.peak_band_labels``).
     """
     cells = demand_cells(demand, with_market=True).drop("year")
-    top = (top_k_days(daily_peaks(cells, ["area_id"]), ["area_id"], k)
-           .select("area_id", "date", "peak_hour"))
+    labels = peak_band_labels(cells, anchor, k, radius)
     readings = hourly_readings(weather, ["temp", "dew", "hum", "press"])
     rows = (cells.join(areas.select("area_id", "station_id"), "area_id", "left")
             .join(readings, ["station_id", "ts"], "left")
-            .join(top, ["area_id", "date"], "left"))
-    label = F.when(F.abs(F.col("hour") - F.col("peak_hour")) <= radius, 1).otherwise(0)
+            .join(labels, ["area_id", "ts"], "left"))
     cal = calendar_columns("ts")
     return rows.select("area_id", "ts", "hour", "market_demand", "demand", cal["month"].alias("month"),
                        cal["day"].alias("day"), "temp", "dew", "hum", "press",
-                       cal["weekday"].alias("weekday"), label.alias("label"))
+                       cal["weekday"].alias("weekday"), F.col("label").cast("int").alias("label"))
 
 
 def hourly_series_long(training: DataFrame) -> DataFrame:
