@@ -63,15 +63,23 @@ def hourly_series_long(training: DataFrame) -> DataFrame:
     return long.where(F.col("y").isNotNull()).select("area_id", "metric", "ts", F.col("y").cast("double"))
 
 
-def _daily_demand(hourly: DataFrame, keys: list[str]) -> DataFrame:
+def _mean(value: str, literal_mean: bool) -> Column:
+    """The mean of present values; ``literal_mean`` also counts the maximum once more,
+    as the older daily table did when it averaged after appending the max column."""
+    if literal_mean:
+        return (F.sum(value) + F.max(value)) / (F.count(value) + 1)
+    return F.avg(value)
+
+
+def _daily_demand(hourly: DataFrame, keys: list[str], literal_mean: bool = False) -> DataFrame:
     """Demand at hour-endings 1-24 plus max/mean/min, one row per keys and date."""
     return hourly.groupBy(*keys, "date").agg(
         *hour_columns("demand", DEMAND_HOURS, "demand", agg="avg"),
-        F.max("demand").alias("demand_max"), F.avg("demand").alias("demand_mean"),
+        F.max("demand").alias("demand_max"), _mean("demand", literal_mean).alias("demand_mean"),
         F.min("demand").alias("demand_min"))
 
 
-def _daily_weather(hourly: DataFrame, keys: list[str]) -> DataFrame:
+def _daily_weather(hourly: DataFrame, keys: list[str], literal_mean: bool = False) -> DataFrame:
     """Hourly readings (clock hours 0-23) as 24 columns per measure plus max/mean/min.
 
     ``hourly`` holds one reading per keys and ts; all 81 columns come from one
@@ -81,7 +89,7 @@ def _daily_weather(hourly: DataFrame, keys: list[str]) -> DataFrame:
     aggs = []
     for m in WEATHER_MEASURES:
         aggs += hour_columns(m, CLOCK_HOURS, m, agg="avg")
-        aggs += [F.max(m).alias(f"{m}_max"), F.avg(m).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min")]
+        aggs += [F.max(m).alias(f"{m}_max"), _mean(m, literal_mean).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min")]
     return dated.groupBy(*keys, "date").agg(*aggs)
 
 
@@ -90,12 +98,16 @@ def _calendar_from_date() -> list[Column]:
             F.dayofmonth("date").alias("day")]
 
 
-def daily_training_table(demand: DataFrame, weather: DataFrame, areas: DataFrame, k: int = 5) -> DataFrame:
-    """One row per area and delivery date: 111 features and the top-``k``-day label."""
+def daily_training_table(demand: DataFrame, weather: DataFrame, areas: DataFrame, k: int = 5,
+                         literal_mean: bool = False) -> DataFrame:
+    """One row per area and delivery date: 111 features and the top-``k``-day label.
+
+    ``literal_mean`` reproduces the older means that also counted the maximum.
+    """
     cells = demand_cells(demand).select("area_id", "date", "hour", "demand")
-    daily = label_top_days(_daily_demand(cells, ["area_id"]), ["area_id"], k, value="demand_max")
+    daily = label_top_days(_daily_demand(cells, ["area_id"], literal_mean), ["area_id"], k, value="demand_max")
     readings = hourly_readings(weather, WEATHER_MEASURES)
-    wx = _daily_weather(readings, ["station_id"])
+    wx = _daily_weather(readings, ["station_id"], literal_mean)
     rows = (daily.join(areas.select("area_id", "station_id"), "area_id", "left")
             .join(wx, ["station_id", "date"], "left"))
     return rows.select("area_id", "date", *[F.col(c) for c in DAILY_FEATURES[:27]], *_calendar_from_date(),
@@ -122,15 +134,19 @@ def chosen_weather_forecast(hourly: DataFrame, as_of: dt.date | None) -> DataFra
 
 
 def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: DataFrame,
-                        areas: DataFrame, as_of: dt.date | None) -> DataFrame:
+                        areas: DataFrame, as_of: dt.date | None, roll_hour_24: bool = False) -> DataFrame:
     """The 111 daily features for the days the chosen weather forecast covers.
 
     Days come from the weather side (its horizon is the shorter one); demand
     columns come from the chosen report and are null where it has no day;
     calendar columns are derived after the join from the date itself.
+    ``roll_hour_24`` moves each hour-ending 24 onto the next date, as the
+    older scoring side did (training never did).
     """
     rows, _ = ff.parse_forecast_reports(reports)
     report = chosen_demand_report(rows, as_of)
+    if roll_hour_24:
+        report = report.withColumn("date", F.to_date(hour_ending_ts("date", "hour")))
     demand_days = report.groupBy("area_id", "date").agg(
         *hour_columns("demand", DEMAND_HOURS, "demand", agg="avg"),
         F.max("demand").cast("double").alias("demand_max"), F.avg("demand").alias("demand_mean"),

@@ -51,3 +51,20 @@ def test_outlook_steps_and_max(spark, sf_small):
         assert list(g.step) == list(range(1, len(g) + 1)) and len(g) <= 120
         assert list(g.ts) == sorted(g.ts)
         assert g.horizon_max.iloc[0] == g.value.max()
+
+
+def test_literal_mean_and_rolled_hour_24(spark, sf_small):
+    from peakcast.sources.tables import read_table
+    demand = read_table(spark, sf_small, "demand_hourly")
+    weather = read_table(spark, sf_small, "weather_hourly")
+    areas = read_table(spark, sf_small, "load_areas")
+    plain = fe.daily_training_table(demand, weather, areas)
+    literal = fe.daily_training_table(demand, weather, areas, literal_mean=True)
+    r = plain.join(literal.select("area_id", "date", literal["demand_mean"].alias("lit")), ["area_id", "date"]).first()
+    n = sum(1 for h in range(1, 25) if r[f"demand_{h}"] is not None)
+    assert r["lit"] == pytest.approx((r["demand_mean"] * n + r["demand_max"]) / (n + 1))
+    rolled = fe.daily_scoring_table(read_table(spark, sf_small, "forecast_reports"),
+                                    read_table(spark, sf_small, "weather_forecasts"),
+                                    read_table(spark, sf_small, "weather_stations"), areas,
+                                    jobs.DEFAULT_SCORING_DATE, roll_hour_24=True)
+    assert rolled.columns == jobs.daily_scoring_table(spark, sf_small).columns
