@@ -338,7 +338,7 @@ def export_predictions_text(spark: SparkSession, tables_dir: str,
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily features ranked by how many tree nodes split on them."""
     model = _train_daily_model(spark, tables_dir)
-    return cl.split_counts(spark, output_path(spark, "daily_model"), model.features)
+    return cut_lineage(cl.split_counts(spark, output_path(spark, "daily_model"), model.features))
 
 
 def _daily_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
