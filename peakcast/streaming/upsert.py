@@ -7,7 +7,9 @@ winner per key over all change folders under a total order (``max`` of a
 struct of the ordering columns); because that maximum does not depend on how
 rows were grouped into batches, any batch split, arrival order or restart
 gives the same table.  The stream checkpoint records which source files were
-consumed, so a restart neither loses nor repeats input.
+consumed, so a restart neither loses nor repeats input.  Merged versions of the
+current table are kept per last batch id, so each run only folds new batches
+into the latest version.
 """
 
 from __future__ import annotations
@@ -68,7 +70,35 @@ def run_upsert(spark: SparkSession, source: str, state: str,
 
 def current_table(spark: SparkSession, state: str, key: list[str], order: list[str],
                   payload: list[str]) -> DataFrame:
-    changes = spark.read.option("basePath", f"{state}/changes").parquet(f"{state}/changes/batch=*")
-    current = winners(changes.drop("batch"), key, order, payload)
-    current.write.mode("overwrite").parquet(f"{state}/current")
-    return spark.read.parquet(f"{state}/current")
+    """Merge the change folders newer than the latest current version into it.
+
+    Versions live in ``current/v=<last batch id>``; each run reads one version
+    plus the new batches only, so its cost follows the table and the new
+    input, not the whole history of changes.
+    """
+    changes_root = f"{state}/changes"
+    changes = spark.read.option("basePath", changes_root).parquet(f"{changes_root}/batch=*")
+    last_batch = changes.agg(F.max("batch")).first()[0]
+    versions = _latest_version(spark, f"{state}/current")
+    if versions is not None and versions >= last_batch:
+        return spark.read.parquet(f"{state}/current/v={versions}")
+    fresh = changes.where(F.col("batch") > F.lit(-1 if versions is None else versions)).drop("batch")
+    if versions is not None:
+        base = spark.read.parquet(f"{state}/current/v={versions}")
+        fresh = fresh.unionByName(base.select(*fresh.columns))
+    target = f"{state}/current/v={last_batch}"
+    winners(fresh, key, order, payload).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest ``v=`` folder under ``root``, or None before the first merge."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+             if st.isDirectory() and st.getPath().getName().startswith("v=")
+             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(found) if found else None
