@@ -233,3 +233,11 @@ DAILY_TRAINING_TABLE_SQL = (
     + ", l.label FROM l LEFT JOIN load_areas a ON a.area_id = l.area_id "
     "LEFT JOIN w ON w.station_id = a.station_id AND w.date = l.date"
 )
+
+
+HOURLY_SERIES_LONG_SQL = f"""
+WITH t AS ({HOURLY_TRAINING_TABLE_SQL})
+SELECT area_id, metric, ts, y::DOUBLE AS y
+FROM (UNPIVOT t ON market_demand, demand, temp, dew, hum, press INTO NAME metric VALUE y)
+WHERE y IS NOT NULL
+"""

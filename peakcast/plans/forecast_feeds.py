@@ -166,3 +166,33 @@ def weather_api_range(forecasts: DataFrame, start: dt.datetime, end: dt.datetime
                     F.struct("requested_at", "forecast_id"))
     return (inside.groupBy("station_id", "ts_utc").agg(best.alias("b"))
             .select("station_id", "ts_utc", "b.forecast_id", "b.temp", "b.humidity", "b.pressure"))
+
+
+WEATHER_FORECAST_CHECK_SQL = """
+WITH v AS (SELECT forecast_id, station_id, body, json_valid(body) AS valid FROM weather_forecasts),
+l AS (SELECT forecast_id, station_id, valid,
+             CASE WHEN valid THEN json_extract(body, '$.list[*]') END AS pts FROM v),
+d AS (SELECT *, list_transform(pts, lambda x: json_extract_string(x, '$.dt')::BIGINT) AS dts FROM l)
+SELECT forecast_id, station_id, valid,
+       (CASE WHEN valid THEN len(pts) END)::INT AS points,
+       (CASE WHEN valid THEN len(list_filter(pts, lambda x: json_extract(x, '$.main') IS NULL)) END)::INT AS no_main,
+       (CASE WHEN valid THEN len(list_filter(pts, lambda x: json_extract_string(x, '$.main.temp') IS NULL)) END)::INT
+         AS null_temp,
+       CASE WHEN valid THEN (len(dts) < 2 OR coalesce(list_bool_and(list_transform(range(1, len(dts)),
+         lambda i: dts[i + 1] - dts[i] = 10800)), false)) END AS spacing_ok
+FROM d
+"""
+
+# Reference SQL for the default range of the weather_api_range job.
+WEATHER_API_RANGE_SQL = """
+WITH v AS (SELECT forecast_id, station_id, requested_at, body FROM weather_forecasts WHERE json_valid(body)),
+p AS (SELECT forecast_id, station_id, requested_at, unnest(json_extract(body, '$.list[*]')) AS x FROM v),
+q AS (SELECT forecast_id, station_id, requested_at,
+             make_timestamp(json_extract_string(x, '$.dt')::BIGINT * 1000000) AS ts_utc,
+             json_extract_string(x, '$.main.temp')::DOUBLE AS temp,
+             json_extract_string(x, '$.main.humidity')::DOUBLE AS humidity,
+             json_extract_string(x, '$.main.pressure')::DOUBLE AS pressure FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, ts_utc ORDER BY requested_at DESC, forecast_id DESC) AS rn
+      FROM q WHERE ts_utc BETWEEN TIMESTAMP '2018-11-01 00:00:00' AND TIMESTAMP '2018-12-31 23:00:00')
+SELECT station_id, ts_utc, forecast_id, temp, humidity, pressure FROM r WHERE rn = 1
+"""

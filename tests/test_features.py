@@ -68,3 +68,7 @@ def test_literal_mean_and_rolled_hour_24(spark, sf_small):
                                     read_table(spark, sf_small, "weather_stations"), areas,
                                     jobs.DEFAULT_SCORING_DATE, roll_hour_24=True)
     assert rolled.columns == jobs.daily_scoring_table(spark, sf_small).columns
+
+
+def test_hourly_series_long_sql(spark, odd_dir):
+    assert_same(jobs.hourly_series_long(spark, odd_dir), duck(odd_dir), fe.HOURLY_SERIES_LONG_SQL)

@@ -210,3 +210,13 @@ def test_forecast_accuracy(spark, sf_small):
         assert r["bias"] == pytest.approx(err.mean())
         pos = [abs(f - a) / a for f, a in pairs if a > 0]
         assert (r["mape"] is None and not pos) or r["mape"] == pytest.approx(np.mean(pos))
+
+
+@pytest.mark.parametrize("name", ["weather_forecast_check", "weather_api_range"])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_weather_feed_sql(spark, request, which, name):
+    from conftest import assert_same
+    from peakcast.plans import forecast_feeds as ff
+    tables_dir = request.getfixturevalue(which)
+    sql = {"weather_forecast_check": ff.WEATHER_FORECAST_CHECK_SQL, "weather_api_range": ff.WEATHER_API_RANGE_SQL}[name]
+    assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), sql)
