@@ -159,3 +159,34 @@ FROM cells c LEFT JOIN load_areas a ON a.area_id = c.area_id
 LEFT JOIN t ON t.station_id = a.station_id AND t.ts = c.ts
 GROUP BY 1
 """
+
+
+def _fill_sql() -> str:
+    """Reference SQL for fill_weather_gaps, spelled out per measure by one rule."""
+    up = "OVER (PARTITION BY station_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    down = "OVER (PARTITION BY station_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    scans = ", ".join(
+        f"last_value({m} IGNORE NULLS) {up} AS {m}_pv, "
+        f"last_value(CASE WHEN {m} IS NOT NULL THEN t END IGNORE NULLS) {up} AS {m}_pt, "
+        f"first_value({m} IGNORE NULLS) {down} AS {m}_nv, "
+        f"first_value(CASE WHEN {m} IS NOT NULL THEN t END IGNORE NULLS) {down} AS {m}_nt"
+        for m in FILL_MEASURES)
+    filled = ", ".join(
+        f"CASE WHEN {m} IS NOT NULL THEN {m} WHEN {m}_pv IS NULL THEN NULL "
+        f"WHEN {m}_nv IS NULL OR {m}_nt = {m}_pt THEN {m}_pv "
+        f"ELSE {m}_pv + ({m}_nv - {m}_pv) * (t - {m}_pt) / ({m}_nt - {m}_pt) END AS {m}"
+        for m in FILL_MEASURES)
+    missing = " OR ".join(f"{m} IS NULL" for m in FILL_MEASURES)
+    return (
+        "WITH k AS (SELECT station_id, ts, " + ", ".join(f"avg({m}) AS {m}" for m in FILL_MEASURES)
+        + " FROM weather_hourly WHERE ts IS NOT NULL GROUP BY 1, 2),\n"
+        "b AS (SELECT station_id, min(ts) AS s, max(ts) AS e FROM k GROUP BY 1),\n"
+        "sp AS (SELECT station_id, unnest(generate_series(s, e, INTERVAL 1 HOUR)) AS ts FROM b),\n"
+        "j AS (SELECT sp.station_id, sp.ts, " + ", ".join(f"k.{m}" for m in FILL_MEASURES)
+        + ", epoch(sp.ts)::DOUBLE AS t FROM sp LEFT JOIN k ON k.station_id = sp.station_id AND k.ts = sp.ts),\n"
+        f"w AS (SELECT *, {scans}, ({missing}) AS filled FROM j)\n"
+        f"SELECT station_id, ts, {filled}, filled FROM w"
+    )
+
+
+FILL_WEATHER_GAPS_SQL = _fill_sql()

@@ -70,3 +70,9 @@ def test_fill_gaps_matches_numpy_interp(spark, odd_dir):
             want[secs < xs[0]] = np.nan
             have = grp[m].to_numpy(dtype=float)
             assert np.allclose(np.nan_to_num(have, nan=-1e9), np.nan_to_num(want, nan=-1e9), atol=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_fill_gaps_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(jobs.fill_weather_gaps(spark, tables_dir), duck(tables_dir), wr.FILL_WEATHER_GAPS_SQL)
