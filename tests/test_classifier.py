@@ -68,3 +68,14 @@ def test_daily_validation_and_calibration(spark, sf_small):
     cal = jobs.oof_calibration(spark, sf_small).toPandas()
     assert cal.rows.sum() == training.count()
     assert cal["bin"].between(0, 9).all()
+
+
+def test_hourly_validation_laws(spark, sf_small):
+    rep = jobs.hourly_model_validation(spark, sf_small).toPandas().sort_values("fold")
+    training = jobs.hourly_training_table(spark, sf_small)
+    assert list(rep.fold) == list(range(10))
+    assert rep.test_rows.sum() == training.count()
+    assert rep.test_positives.sum() == training.where("label = 1").count()
+    sizes = rep.test_rows.tolist()
+    assert max(sizes) - min(sizes) <= 2
+    assert rep.auc.dropna().mean() > 0.5
