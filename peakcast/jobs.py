@@ -164,10 +164,10 @@ def ingest_forecast_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     Snapshots land in ``forecast_snapshots/issue_date=...``; only the issue
     dates parsed in this run are replaced.
     """
-    rows, quarantine = ff.parse_forecast_reports(_reports(spark, tables_dir))
-    rows = cut_lineage(rows)
+    parsed = cut_lineage(ff.parsed_reports(_reports(spark, tables_dir)))
+    rows = cut_lineage(ff.report_rows(parsed))
     sinks.write_partitions(rows, output_path(spark, "forecast_snapshots"), ["issue_date"])
-    sinks.write_table(quarantine, output_path(spark, "forecast_quarantine"))
+    sinks.write_table(ff.report_quarantine(parsed), output_path(spark, "forecast_quarantine"))
     return rows
 
 

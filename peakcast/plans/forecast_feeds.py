@@ -33,16 +33,28 @@ def latest_copy(reports: DataFrame) -> DataFrame:
     return reports.groupBy("file_name").agg(best.alias("_r")).select("file_name", *[F.col(f"_r.{c}") for c in cols])
 
 
-def parse_forecast_reports(reports: DataFrame, max_days: int = 35) -> tuple[DataFrame, DataFrame]:
-    """(hourly snapshot rows, quarantined reports) from the landed XML reports."""
+def parsed_reports(reports: DataFrame) -> DataFrame:
+    """The latest copy of each report with its issue date, parsed document and ``ok`` flag."""
     parsed = latest_copy(reports).select(
         "report_id", "area_id", "file_name", "received_at",
         fx.issue_date_from_name("file_name").alias("issue_date"), fx.parse_report("xml").alias("doc"))
-    ok = F.coalesce(fx.well_formed("doc"), F.lit(False))
-    quarantine = parsed.where(~ok).select("report_id", "area_id", "file_name", "received_at",
-                                          F.lit("not well-formed XML").alias("reason"))
-    rows = fx.explode_hours(parsed.where(ok), ["area_id", "issue_date", "file_name"], "doc", max_days)
-    return rows.select(*REPORT_COLUMNS), quarantine
+    return parsed.withColumn("ok", F.coalesce(fx.well_formed("doc"), F.lit(False)))
+
+
+def report_rows(parsed: DataFrame, max_days: int = 35) -> DataFrame:
+    rows = fx.explode_hours(parsed.where("ok"), ["area_id", "issue_date", "file_name"], "doc", max_days)
+    return rows.select(*REPORT_COLUMNS)
+
+
+def report_quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("ok")).select("report_id", "area_id", "file_name", "received_at",
+                                             F.lit("not well-formed XML").alias("reason"))
+
+
+def parse_forecast_reports(reports: DataFrame, max_days: int = 35) -> tuple[DataFrame, DataFrame]:
+    """(hourly snapshot rows, quarantined reports) from the landed XML reports."""
+    parsed = parsed_reports(reports)
+    return report_rows(parsed, max_days), report_quarantine(parsed)
 
 
 def forecast_report_check(reports: DataFrame, max_days: int = 35) -> DataFrame:
