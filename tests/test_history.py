@@ -117,3 +117,18 @@ def test_landed_file_check(spark, request, which):
         assert row["header_line"] == hdr
         assert row["data_lines"] == len(data)
         assert row["cut"] == (not body.endswith("\n"))
+        parsed = short = 0
+        for ln in data:
+            if kind == "demand":
+                parts = ln.split(",")
+                ok = (len(parts) == 4 and re.match(r"^\d{4}-\d{2}-\d{2}$", parts[0].strip())
+                      and re.match(r"^\d+$", parts[1].strip()) and 1 <= int(parts[1]) <= 24
+                      and NUMBER.match(parts[3].strip())
+                      and 2016 <= int(parts[0][:4]) <= 2018)
+                parsed += bool(ok)
+            else:
+                fields = next(csv.reader(io.StringIO(ln)))
+                ok = bool(re.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", fields[0]))
+                parsed += ok
+                short += ok and len(fields) < 24
+        assert (row["parsed_lines"], row["short_lines"]) == (parsed, short)
