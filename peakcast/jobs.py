@@ -356,10 +356,7 @@ def oof_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    training = cut_lineage(hourly_training_table(spark, tables_dir))
-    oof = cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"],
-                            cl.HOURLY_PARAMS)
-    return cl.fold_report(oof)
+    return cl.fold_report(_hourly_out_of_fold(spark, tables_dir))
 
 
 def series_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,3 +445,31 @@ def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str) -> Data
     source = table_path(tables_dir, "weather_forecasts")
     return run(spark, tables_dir, _stations(spark, tables_dir),
                state_folder(output_path(spark, "weather_stream"), source), file_filter="weather_forecasts.parquet")
+
+
+def _hourly_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    training = cut_lineage(hourly_training_table(spark, tables_dir))
+    return cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"], cl.HOURLY_PARAMS)
+
+
+def daily_validation_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean out-of-fold ROC curve (with a one-std band) of the learned daily classifier."""
+    from peakcast.operators import roc
+    oof = _daily_out_of_fold(spark, tables_dir)
+    return roc.mean_curve(roc.roc_on_grid(roc.roc_points(oof, ["fold"], "p1", "label"), ["fold"]))
+
+
+def hourly_validation_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean out-of-fold ROC curve (with a one-std band) of the learned hourly classifier."""
+    from peakcast.operators import roc
+    oof = _hourly_out_of_fold(spark, tables_dir)
+    return roc.mean_curve(roc.roc_on_grid(roc.roc_points(oof, ["fold"], "p1", "label"), ["fold"]))
+
+
+def hourly_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly classifier's ten features ranked by how many tree nodes split on them."""
+    training = cut_lineage(hourly_training_table(spark, tables_dir))
+    model = cl.fit(training, fe.HOURLY_FEATURES, cl.HOURLY_PARAMS)
+    path = output_path(spark, "hourly_model")
+    cl.save(model, path)
+    return cut_lineage(cl.split_counts(spark, path, model.features))
