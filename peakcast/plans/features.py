@@ -137,7 +137,8 @@ def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: Data
                         areas: DataFrame, as_of: dt.date | None, roll_hour_24: bool = False) -> DataFrame:
     """The 111 daily features for the days the chosen weather forecast covers.
 
-    Days come from the weather side (its horizon is the shorter one); demand
+    Days come from the weather side (its horizon is the shorter one), from
+    ``as_of`` on; demand
     columns come from the chosen report and are null where it has no day;
     calendar columns are derived after the join from the date itself.
     ``roll_hour_24`` moves each hour-ending 24 onto the next date, as the
@@ -156,6 +157,8 @@ def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: Data
         "demand_max", "demand_mean", "demand_min")
     hourly = chosen_weather_forecast(ff.upsample_weather(forecasts, stations), as_of)
     wx = _daily_weather(hourly.select("station_id", "ts", *WEATHER_MEASURES), ["station_id"])
+    if as_of is not None:
+        wx = wx.where(F.col("date") >= F.lit(as_of))
     area_days = areas.select("area_id", "station_id").join(wx, "station_id")
     joined = area_days.join(demand_days, ["area_id", "date"], "left")
     return joined.select("area_id", "date", *[F.col(c) for c in DAILY_FEATURES[:27]], *_calendar_from_date(),
