@@ -289,7 +289,11 @@ def mean_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.auc_summary(_scored_by_demand(spark, tables_dir))
+    """Area under the mean curve and spread of fold areas; the curve points are built once."""
+    from peakcast.operators import roc
+    points = cut_lineage(va.roc_by_fold(_scored_by_demand(spark, tables_dir)))
+    aucs = va.fold_range(spark).join(roc.auc_from_points(points, ["fold"]), "fold", "left")
+    return roc.curve_summary(roc.mean_curve(roc.roc_on_grid(points, ["fold"])), aucs.select("auc"))
 
 
 def peak_day_weather_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
