@@ -220,3 +220,28 @@ def test_weather_feed_sql(spark, request, which, name):
     tables_dir = request.getfixturevalue(which)
     sql = {"weather_forecast_check": ff.WEATHER_FORECAST_CHECK_SQL, "weather_api_range": ff.WEATHER_API_RANGE_SQL}[name]
     assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_outlook_demand_matches_chosen_report(spark, sf_small):
+    as_of = dt.date(2018, 12, 1)
+    rows = brute_reports(sf_small)
+    newest = {}
+    for (area, issue, _, _) in rows:
+        if issue <= as_of and issue > newest.get(area, dt.date.min):
+            newest[area] = issue
+    want = {}
+    for (area, issue, date, hour), v in rows.items():
+        if newest.get(area) == issue:
+            ts = dt.datetime.combine(date, dt.time()) + dt.timedelta(hours=hour)
+            want.setdefault(area, []).append((ts, v))
+    got = jobs.forecast_outlook(spark, sf_small, as_of).where("measure = 'demand'").toPandas()
+    assert set(got.area_id) == set(want)
+    for area, pts in want.items():
+        pts = sorted(pts)[:120]
+        g = got[got.area_id == area].sort_values("step")
+        assert list(g.step) == list(range(1, len(pts) + 1))
+        assert [t.to_pydatetime() for t in g.ts] == [t for t, _ in pts]
+        vals = [v for _, v in pts]
+        assert [None if np.isnan(x) else x for x in g.value] == [None if v is None else float(v) for v in vals]
+        top = max(v for v in vals if v is not None)
+        assert (g.horizon_max == top).all()
