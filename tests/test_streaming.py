@@ -65,3 +65,11 @@ def test_weather_stream_matches_rule(spark, odd_dir, scratch):
     got = wl.weather_forecast_stream_latest(spark, src, stations, f"{scratch}/stream_state_weather",
                                             max_files_per_trigger=1)
     assert rows(got, wl.COLUMNS) == want
+
+
+def test_weather_job_matches_rule(spark, sf_small):
+    forecasts = read_table(spark, sf_small, "weather_forecasts")
+    stations = read_table(spark, sf_small, "weather_stations")
+    want = rows(winners(upsample_weather(forecasts, stations), wl.KEY, wl.ORDER, wl.PAYLOAD).select(*wl.COLUMNS),
+                wl.COLUMNS)
+    assert rows(jobs.weather_forecast_stream_latest(spark, sf_small), wl.COLUMNS) == want
