@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.llm import line_dedup, simhash, toxicity
+from peakcast.llm import html_text, line_dedup, mixing, packing, quality, simhash, sketches, token_counts, toxicity
 from peakcast.sources.tables import read_table
 
 
@@ -41,3 +43,47 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score_documents(_documents(spark, tables_dir), weights)
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    mix = mixing.mix_sources(_documents(spark, tables_dir))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_ranks() -> str:
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as ranks:
+        return ranks.read()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of 1024 tokens."""
+    return packing.pack_documents(_documents(spark, tables_dir), byte_ranks())
+
+
+def token_totals(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Each document's exact token count and whether it exceeds ``limit``."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as model:
+        counted = token_counts.count_tokens(_documents(spark, tables_dir), model.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    return quality.apply_rules(_documents(spark, tables_dir))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's sketch, compared with an edited text's and its neighbour's."""
+    return sketches.fingerprints(_documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return html_text.extract(pages, html_text.learn_weights(pages)).withColumn("n_chars", F.length("text").cast("long"))
