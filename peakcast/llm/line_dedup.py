@@ -19,7 +19,7 @@ from peakcast.llm.texts import WORD
 from peakcast.session import cut_lineage
 
 #: Frequent letters whose counts screen pairs before their texts are read.
-LETTERS = "etaonrih"
+LETTERS = "etaon"
 #: Hash slots that pick the lines whose texts are read: the most rows broadcast.
 SLOTS = 1 << 20
 
@@ -36,23 +36,24 @@ def line_classes(lines: DataFrame, edits: int) -> DataFrame:
 
     Texts stay where they are; equal lines meet as hashes and keys alone.
     """
-    index, probes = segment_keys(F.col("line"), edits)
-    keyed = lines.select("h", "g", F.struct(F.col("doc_id").isNull(), "doc_id", "line_no").alias("place"),
-                         F.length("line").alias("size"), letter_counts(F.col("line")).alias("letters"),
+    index, probes = segment_keys(F.col("line"), F.col("size"), edits)
+    sized = lines.withColumn("size", F.length("line"))
+    keyed = sized.select("h", "g", F.struct(F.col("doc_id").isNull(), "doc_id", "line_no").alias("place"),
+                         "size", letter_counts(F.col("line"), F.col("size")).alias("letters"),
                          index.alias("index"), probes.alias("probes"))
     return keyed.groupBy("h", "g").agg(
         F.min("place").alias("first"), F.count("*").alias("places"), F.first("size").alias("size"),
         F.first("letters").alias("letters"), F.first("index").alias("index"), F.first("probes").alias("probes"))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
+def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
     """Arrays of hashed keys under which a line is indexed, and by which it probes.
 
-    Of a line of length n the last n mod (edits + 1) segments are one longer.
+    Of a line of length n (``size``) the last n mod (edits + 1) segments are one longer.
     A probe for a line d shorter tries segment i only where the edits before and
     after it can still add up to ``edits``.
     """
-    size, parts = F.length(line), edits + 1
+    parts = edits + 1
 
     def segment(length: Column, i: int) -> tuple[Column, Column]:
         short, longer = F.floor(length / parts), length % parts
@@ -76,9 +77,9 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*index), F.array_compact(F.array(*probes))
 
 
-def letter_counts(line: Column) -> Column:
-    """Counts of eight letters, modulo 256, in the bytes of one long."""
-    counts = [F.shiftleft(((F.length(line) - F.length(F.replace(line, F.lit(c)))) % 256).cast("long"), 8 * i)
+def letter_counts(line: Column, size: Column) -> Column:
+    """Counts of the letters, modulo 256, in the bytes of one long."""
+    counts = [F.shiftleft(((size - F.length(F.replace(line, F.lit(c)))) % 256).cast("long"), 8 * i)
               for i, c in enumerate(LETTERS)]
     return reduce(lambda a, b: a.bitwiseOR(b), counts)
 
@@ -93,33 +94,35 @@ def letters_allow(a: Column, b: Column, edits: int) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two strings is at most ``edits``.
+    """Whether two strings are at most ``edits`` edits apart.
 
     Level e holds a bit for each diagonal on which the part of ``a`` read so far
     can end with at most e edits.  A character moves all diagonals at once.
     """
-    x, y = F.split(a, ""), F.split(b, "")
-    first = [F.lit(sum(1 << (edits + o) for o in range(e + 1))).cast("long").alias(f"r{e}") for e in range(edits + 1)]
-    begin = F.struct(*first, F.lit(0).alias("i"), y.alias("y"))
-    band = (1 << (2 * edits + 1)) - 1
+    long = lambda n: F.lit(n).cast("long")
+    first = [long(sum(1 << (edits + o) for o in range(e + 1))).alias(f"r{e}") for e in range(edits + 1)]
+    band = long((1 << (2 * edits + 1)) - 1)
 
-    def step(state: Column, char: Column) -> Column:
-        equal = F.lit(0).cast("long")
+    def step(y: Column, state: Column, char: Column) -> Column:
+        equal = long(0)
         for o in range(2 * edits + 1):
-            at = state["i"] + (o - edits)
-            same = (at >= 0) & F.get(state["y"], F.greatest(at, F.lit(0))).eqNullSafe(char)
-            equal = equal.bitwiseOR(F.when(same, F.lit(1 << o).cast("long")).otherwise(F.lit(0).cast("long")))
+            same = F.get(y, state["i"] + (o - edits)).eqNullSafe(char)
+            equal = equal.bitwiseOR(F.when(same, long(1 << o)).otherwise(long(0)))
         levels = [state["r0"].bitwiseAND(equal)]
         for e in range(1, edits + 1):
             before = state[f"r{e - 1}"]
             levels.append(state[f"r{e}"].bitwiseAND(equal).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
-                          .bitwiseOR(F.shiftleft(levels[-1], 1)).bitwiseAND(F.lit(band).cast("long")))
-        return F.struct(*(r.alias(f"r{e}") for e, r in enumerate(levels)), (state["i"] + 1).alias("i"), state["y"].alias("y"))
+                          .bitwiseOR(F.shiftleft(levels[-1], 1)).bitwiseAND(band))
+        return F.struct(*(r.alias(f"r{e}") for e, r in enumerate(levels)), (state["i"] + 1).alias("i"))
 
-    offset = F.length(b) - F.length(a) + edits
-    last = F.aggregate(x, begin, step, lambda s: s[f"r{edits}"])
-    reached = F.call_function("shiftright", last, offset).bitwiseAND(F.lit(1).cast("long")) == 1
-    return (F.abs(F.length(a) - F.length(b)) <= edits) & reached
+    def check(y: Column) -> Column:
+        x = F.split(a, "")
+        last = F.aggregate(x, F.struct(*first, F.lit(0).alias("i")), lambda s, c: step(y, s, c), lambda s: s[f"r{edits}"])
+        return F.call_function("shiftright", last, F.size(y) - F.size(x) + edits).bitwiseAND(long(1)) == 1
+
+    # A lambda's argument is split once; an expression would be for every character.
+    reached = F.transform(F.array(F.split(b, "")), check)[0]
+    return F.when(F.abs(F.length(a) - F.length(b)) <= edits, reached).otherwise(False)
 
 
 def near_lines(lines: DataFrame, classes: DataFrame, edits: int = 1, min_chars: int = 10) -> DataFrame:
