@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.llm import html_text, line_dedup, mixing, packing, quality, simhash, sketches, token_counts, toxicity
+from peakcast.llm import html_text, language_model, line_dedup, mixing, packing, quality, simhash, sketches, token_counts, toxicity
 from peakcast.sources.tables import read_table
 
 
@@ -87,3 +87,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages")
     return html_text.extract(pages, html_text.learn_weights(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the documents not held out."""
+    found = language_model.score_documents(_documents(spark, tables_dir), held_out(7, 2))
+    return found.withColumn("held_out", held_out(7, 2))
