@@ -182,7 +182,12 @@ def forecast_hour_24_rolled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_forecast_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ff.latest_forecast_merge(_forecast_rows(spark, tables_dir))
+    """Merge all landed forecast snapshots into the ``current_forecast`` table of these sources."""
+    from peakcast.sources.tables import table_path
+    from peakcast.streaming.upsert import state_folder
+    merged = cut_lineage(ff.latest_forecast_merge(_forecast_rows(spark, tables_dir)))
+    sinks.write_table(merged, state_folder(output_path(spark, "current_forecast"), table_path(tables_dir, "forecast_reports")))
+    return merged
 
 
 def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,8 +352,10 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _daily_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = cut_lineage(daily_training_table(spark, tables_dir))
-    return cl.cross_validate(training, fe.DAILY_FEATURES, ["area_id", "date"], ["area_id", "date"],
-                             cl.DAILY_VALIDATION_PARAMS)
+    scores = cl.cross_validate(training, fe.DAILY_FEATURES, ["area_id", "date"], ["area_id", "date"],
+                               cl.DAILY_VALIDATION_PARAMS)
+    sinks.write_table(scores, output_path(spark, "daily_out_of_fold_scores"))
+    return scores
 
 
 def daily_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,7 +420,7 @@ def refresh_demand_history(spark: SparkSession, tables_dir: str, as_of: dt.date
     path = output_path(spark, "demand_history")
     sinks.write_table(bad, output_path(spark, "demand_history_quarantine"))
     sinks.write_table(rows, path, ["year"])
-    return spark.read.parquet(path).select(
+    return spark.read.schema(rows.schema).parquet(path).select(
         "area_code", "date", "hour", "market_demand", "demand", "year", "file_path")
 
 
@@ -423,8 +430,9 @@ def refresh_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, bad = hi.parse_weather_history(_landed(spark, tables_dir))
     path = output_path(spark, "weather_history")
     sinks.write_table(bad, output_path(spark, "weather_history_quarantine"))
-    sinks.write_table(rows.withColumn("year", F.year("ts")), path, ["year"])
-    return spark.read.parquet(path).select(*rows.columns)
+    dated = rows.withColumn("year", F.year("ts"))
+    sinks.write_table(dated, path, ["year"])
+    return spark.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
 def landed_file_check(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -435,25 +443,28 @@ def demand_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed demand rows into the current table under ``demand_stream``."""
     from peakcast.sources.tables import table_path
     from peakcast.streaming.demand_upsert import demand_stream_upsert as run
-    from peakcast.streaming.upsert import state_folder
+    from peakcast.streaming.upsert import state_folder, stream_source
     source = table_path(tables_dir, "demand_hourly")
-    return run(spark, tables_dir, state_folder(output_path(spark, "demand_stream"), source),
-               file_filter="demand_hourly.parquet")
+    folder, name = stream_source(spark, source)
+    return run(spark, folder, state_folder(output_path(spark, "demand_stream"), source), file_filter=name)
 
 
 def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream weather forecast responses into the current hourly forecast under ``weather_stream``."""
     from peakcast.sources.tables import table_path
-    from peakcast.streaming.upsert import state_folder
+    from peakcast.streaming.upsert import state_folder, stream_source
     from peakcast.streaming.weather_latest import weather_forecast_stream_latest as run
     source = table_path(tables_dir, "weather_forecasts")
-    return run(spark, tables_dir, _stations(spark, tables_dir),
-               state_folder(output_path(spark, "weather_stream"), source), file_filter="weather_forecasts.parquet")
+    folder, name = stream_source(spark, source)
+    return run(spark, folder, _stations(spark, tables_dir),
+               state_folder(output_path(spark, "weather_stream"), source), file_filter=name)
 
 
 def _hourly_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = cut_lineage(hourly_training_table(spark, tables_dir))
-    return cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"], cl.HOURLY_PARAMS)
+    scores = cl.cross_validate(training, fe.HOURLY_FEATURES, ["area_id", "ts"], ["area_id", "ts"], cl.HOURLY_PARAMS)
+    sinks.write_table(scores, output_path(spark, "hourly_out_of_fold_scores"))
+    return scores
 
 
 def daily_validation_roc(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,7 +163,10 @@ SELECT zone_id, peak_hour, top_days, top_days / sum(top_days) OVER (PARTITION BY
 def area_peak_rank(demand: DataFrame) -> DataFrame:
     """Areas of each zone ranked by their yearly peak hourly demand."""
     cells = demand_cells(demand)
-    peaks = cells.groupBy("zone_id", "year", "area_id").agg(F.max("demand").alias("annual_peak"))
+    yearly = cells.groupBy("area_id", "year").agg(F.max("demand").alias("annual_peak"), F.min("zone_id").alias("zone_id"))
+    # An area whose rows name several zones belongs to the least of them, in every year.
+    zone = F.min("zone_id").over(Window.partitionBy("area_id"))
+    peaks = yearly.withColumn("zone_id", zone)
     w = Window.partitionBy("zone_id", "year").orderBy(F.desc("annual_peak"), "area_id")
     return peaks.select("zone_id", F.col("year").cast("int"), "area_id", "annual_peak",
                         F.row_number().over(w).cast("int").alias("rank"))
@@ -171,7 +174,9 @@ def area_peak_rank(demand: DataFrame) -> DataFrame:
 
 AREA_PEAK_RANK_SQL = f"""
 WITH {CELLS_SQL},
-p AS (SELECT zone_id, year(date)::INT AS year, area_id, max(demand) AS annual_peak FROM cells GROUP BY 1, 2, 3)
+z AS (SELECT area_id, min(zone_id) AS zone_id FROM cells GROUP BY 1),
+p AS (SELECT z.zone_id, year(c.date)::INT AS year, area_id, max(c.demand) AS annual_peak
+      FROM cells c JOIN z USING (area_id) GROUP BY 1, 2, 3)
 SELECT zone_id, year, area_id, annual_peak,
        (row_number() OVER (PARTITION BY zone_id, year ORDER BY annual_peak DESC, area_id))::INT AS rank
 FROM p
@@ -309,14 +314,15 @@ def late_rows_report(demand: DataFrame, late_hours: int = 720) -> DataFrame:
     late = F.col("loaded_at") > F.timestamp_add("HOUR", F.lit(late_hours), month_end)
     return rows.groupBy("area_id", "month_start").agg(
         F.count("*").alias("rows"), F.count_if(late).alias("late_rows"),
-        F.max(F.timestamp_diff("DAY", month_end, F.col("loaded_at"))).cast("long").alias("max_delay_days"))
+        F.max(F.floor(F.timestamp_diff("MICROSECOND", month_end, F.col("loaded_at")) / 86_400_000_000))
+        .cast("long").alias("max_delay_days"))
 
 
 LATE_ROWS_REPORT_SQL = """
 WITH r AS (SELECT area_id, date_trunc('month', date)::DATE AS month_start, loaded_at FROM demand_hourly)
 SELECT area_id, month_start, count(*) AS rows,
        count(*) FILTER (WHERE loaded_at > (month_start + INTERVAL 1 MONTH)::TIMESTAMP + INTERVAL 720 HOUR) AS late_rows,
-       max(date_sub('day', (month_start + INTERVAL 1 MONTH)::TIMESTAMP, loaded_at)) AS max_delay_days
+       max(floor(date_sub('microsecond', (month_start + INTERVAL 1 MONTH)::TIMESTAMP, loaded_at::TIMESTAMP) / 86400000000)::BIGINT) AS max_delay_days
 FROM r GROUP BY 1, 2
 """
 

@@ -43,6 +43,8 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("file:", "spark-warehouse")):
+            raise ValueError(f"{root} is a folder of one machine; set {OUTPUT_CONF} to a folder that the cluster shares")
     return root.rstrip("/")
 
 

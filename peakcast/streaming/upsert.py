@@ -68,6 +68,19 @@ def run_upsert(spark: SparkSession, source: str, state: str,
     return current_table(spark, state, key, order, payload)
 
 
+def stream_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to pick there.
+
+    A table stored as a folder of parts is its own source; one stored as a
+    single file is picked from the folder that holds it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table, None
+    return table.rpartition("/")[0], table.rpartition("/")[2]
+
+
 def current_table(spark: SparkSession, state: str, key: list[str], order: list[str],
                   payload: list[str]) -> DataFrame:
     """Merge the change folders newer than the latest current version into it.
@@ -79,6 +92,8 @@ def current_table(spark: SparkSession, state: str, key: list[str], order: list[s
     changes_root = f"{state}/changes"
     changes = spark.read.option("basePath", changes_root).parquet(f"{changes_root}/batch=*")
     last_batch = changes.agg(F.max("batch")).first()[0]
+    if last_batch is None:  # no valid row has arrived yet
+        return changes.drop("batch")
     versions = _latest_version(spark, f"{state}/current")
     if versions is not None and versions >= last_batch:
         return spark.read.parquet(f"{state}/current/v={versions}")
