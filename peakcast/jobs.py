@@ -264,16 +264,20 @@ def forecast_outlook(spark: SparkSession, tables_dir: str,
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.stratified_folds(daily_training_table(spark, tables_dir))
+    return va.stratified_folds(_daily_labels(spark, tables_dir))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.class_balance(daily_training_table(spark, tables_dir))
 
 
+def _daily_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrow columns that folds and curves read, built once."""
+    return cut_lineage(daily_training_table(spark, tables_dir).select("area_id", "date", "label", "demand_max"))
+
+
 def _scored_by_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cut_lineage(va.with_folds(daily_training_table(spark, tables_dir)).select(
-        "area_id", "date", "fold", "label", "demand_max"))
+    return cut_lineage(va.with_folds(_daily_labels(spark, tables_dir)))
 
 
 def roc_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:

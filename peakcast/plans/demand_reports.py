@@ -115,10 +115,10 @@ def coincident_peak_share(demand: DataFrame, k: int = 5) -> DataFrame:
     """Each area's demand and share of the zone total at the zone's yearly peaks."""
     cells = demand_cells(demand).drop("year")
     peaks = zone_peak_days(demand, k).select(
-        "zone_id", "year", "rank", "date", F.col("peak_hour").alias("hour"))
+        "zone_id", "year", "rank", "date", F.col("peak_hour").alias("hour"),
+        F.col("daily_max").alias("zone_total"))
     at_peak = cells.join(peaks, ["zone_id", "date", "hour"])
-    w = Window.partitionBy("zone_id", "year", "rank")
-    return (at_peak.withColumn("zone_total", F.sum("demand").over(w))
+    return (at_peak
             .select("zone_id", "year", "rank", "area_id", "demand", "zone_total",
                     F.try_divide(F.col("demand"), F.col("zone_total")).alias("share")))
 
@@ -441,40 +441,37 @@ FROM s
 ANCHORS = ("peak", "whole_day", "midnight")
 
 
-def peak_band_labels(cells: DataFrame, anchor: str = "peak", k: int = 5, radius: int = 3) -> DataFrame:
-    """(area_id, ts, label) for every cell under one peak-band rule.
+def with_peak_bands(cells: DataFrame, anchors: list[str], k: int = 5, radius: int = 3) -> DataFrame:
+    """``cells`` with a 0/1 column per peak-band rule in ``anchors``, named after it.
 
     ``peak``: hours within ``radius`` of a top day's peak hour; ``whole_day``:
     every hour of a top day (both rank delivery dates); ``midnight``: 00:00,
     21:00, 22:00 and 23:00 of the top calendar days of the hour-ending
     timestamp, the band the original hourly model actually trained on.
+    Only the few top days are joined to the cells.
     """
-    if anchor not in ANCHORS:
-        raise ValueError(f"anchor must be one of {ANCHORS}")
-    cells = cells.select("area_id", "date", "hour", "ts", "demand")
-    if anchor == "midnight":
-        clock = cells.withColumn("cday", F.to_date("ts"))
-        cday_max = clock.groupBy("area_id", "cday").agg(F.max("demand").alias("daily_max"))
-        top = (top_k_days(cday_max, ["area_id"], k, day="cday")
-               .select("area_id", "cday", F.lit(True).alias("top")))
-        hit = F.col("top") & F.hour("ts").isin(0, 21, 22, 23)
-        joined = clock.join(top, ["area_id", "cday"], "left")
-    else:
+    if not set(anchors) <= set(ANCHORS):
+        raise ValueError(f"anchors must be among {ANCHORS}")
+    names, hits = cells.columns, {}
+    if set(anchors) - {"midnight"}:
         top = (top_k_days(daily_peaks(cells, ["area_id"]), ["area_id"], k)
-               .select("area_id", "date", "peak_hour", F.lit(True).alias("top")))
-        joined = cells.join(top, ["area_id", "date"], "left")
-        hit = F.col("top")
-        if anchor == "peak":
-            hit = hit & (F.abs(F.col("hour") - F.col("peak_hour")) <= radius)
-    return joined.select("area_id", "ts", F.when(hit, 1).otherwise(0).alias("label"))
+               .select("area_id", "date", F.col("peak_hour").alias("_peak_hour")))
+        cells = cells.join(top, ["area_id", "date"], "left")
+        hits["whole_day"] = F.col("_peak_hour").isNotNull()
+        hits["peak"] = F.abs(F.col("hour") - F.col("_peak_hour")) <= radius
+    if "midnight" in anchors:
+        cells = cells.withColumn("_cday", F.to_date("ts"))
+        days = cells.groupBy("area_id", "_cday").agg(F.max("demand").alias("daily_max"))
+        top = top_k_days(days, ["area_id"], k, day="_cday").select("area_id", "_cday", F.lit(True).alias("_top"))
+        cells = cells.join(top, ["area_id", "_cday"], "left")
+        hits["midnight"] = F.col("_top") & F.hour("ts").isin(0, 21, 22, 23)
+    return cells.select(*names, *[F.when(hits[a], 1).otherwise(0).alias(a) for a in anchors])
 
 
 def label_peak_hours(demand: DataFrame, k: int = 5, radius: int = 3) -> DataFrame:
     """Peak-band labels of every cell under each of the three anchoring rules."""
-    cells = demand_cells(demand)
-    parts = [peak_band_labels(cells, a, k, radius).select("area_id", "ts", F.lit(a).alias("anchor"), "label")
-             for a in ANCHORS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    bands = with_peak_bands(demand_cells(demand), list(ANCHORS), k, radius)
+    return bands.unpivot(["area_id", "ts"], list(ANCHORS), "anchor", "label")
 
 
 LABEL_PEAK_HOURS_SQL = f"""

@@ -20,7 +20,7 @@ from peakcast.functions.timecols import calendar_columns, hour_ending_ts, weekda
 from peakcast.operators.cells import demand_cells
 from peakcast.operators.pivot import hour_columns
 from peakcast.operators.topk import label_top_days
-from peakcast.plans.demand_reports import peak_band_labels
+from peakcast.plans.demand_reports import with_peak_bands
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans.weather_reports import hourly_readings
 
@@ -43,18 +43,17 @@ def hourly_training_table(demand: DataFrame, weather: DataFrame, areas: DataFram
 
     By default the label is 1 on the hours of each year's top-``k`` days (per
     area) within ``radius`` hours of that day's peak hour; ``anchor`` selects
-    another band rule (see ``demand_reports.peak_band_labels``).
+    another band rule (see ``demand_reports.with_peak_bands``).
     """
     cells = demand_cells(demand, with_market=True).drop("year")
-    labels = peak_band_labels(cells, anchor, k, radius)
     readings = hourly_readings(weather, ["temp", "dew", "hum", "press"])
-    rows = (cells.join(areas.select("area_id", "station_id"), "area_id", "left")
-            .join(readings, ["station_id", "ts"], "left")
-            .join(labels, ["area_id", "ts"], "left"))
+    labelled = with_peak_bands(cells, [anchor], k, radius)
+    rows = (labelled.join(areas.select("area_id", "station_id"), "area_id", "left")
+            .join(readings, ["station_id", "ts"], "left"))
     cal = calendar_columns("ts")
     return rows.select("area_id", "ts", "hour", "market_demand", "demand", cal["month"].alias("month"),
                        cal["day"].alias("day"), "temp", "dew", "hum", "press",
-                       cal["weekday"].alias("weekday"), F.col("label").cast("int").alias("label"))
+                       cal["weekday"].alias("weekday"), F.col(anchor).alias("label"))
 
 
 def hourly_series_long(training: DataFrame) -> DataFrame:
@@ -114,14 +113,6 @@ def daily_training_table(demand: DataFrame, weather: DataFrame, areas: DataFrame
                        *[F.col(c) for c in DAILY_FEATURES[30:]], "label")
 
 
-def chosen_demand_report(rows: DataFrame, as_of: dt.date | None) -> DataFrame:
-    """Each area's newest forecast report issued on or before ``as_of`` (newest overall if None)."""
-    if as_of is not None:
-        rows = rows.where(F.col("issue_date") <= F.lit(as_of))
-    newest = rows.groupBy("area_id").agg(F.max("issue_date").alias("issue_date"))
-    return rows.join(newest, ["area_id", "issue_date"], "left_semi")
-
-
 def chosen_weather_forecast(hourly: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Each station's newest weather forecast requested by the end of ``as_of``."""
     if as_of is not None:
@@ -144,8 +135,7 @@ def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: Data
     ``roll_hour_24`` moves each hour-ending 24 onto the next date, as the
     older scoring side did (training never did).
     """
-    rows, _ = ff.parse_forecast_reports(reports)
-    report = chosen_demand_report(rows, as_of)
+    report = ff.newest_report_rows(reports, as_of)
     if roll_hour_24:
         report = report.withColumn("date", F.to_date(hour_ending_ts("date", "hour")))
     demand_days = report.groupBy("area_id", "date").agg(
@@ -172,8 +162,7 @@ def forecast_outlook(reports: DataFrame, forecasts: DataFrame, stations: DataFra
                      as_of: dt.date | None, steps: int = 120) -> DataFrame:
     """Upcoming demand and weather forecast values per area, numbered by step,
     with each measure's maximum over the first ``steps`` hours."""
-    rows, _ = ff.parse_forecast_reports(reports)
-    report = chosen_demand_report(rows, as_of)
+    report = ff.newest_report_rows(reports, as_of)
     demand = report.select("area_id", hour_ending_ts("date", "hour").alias("ts"),
                            F.lit("demand").alias("measure"), F.col("demand").cast("double").alias("value"))
     hourly = chosen_weather_forecast(ff.upsample_weather(forecasts, stations), as_of)

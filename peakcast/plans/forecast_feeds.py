@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.functions.timecols import hour_ending_ts
@@ -22,27 +22,25 @@ from peakcast.sources import weather_json as wj
 REPORT_COLUMNS = ["area_id", "issue_date", "date", "hour", "demand", "file_name"]
 
 
-def latest_copy(reports: DataFrame) -> DataFrame:
-    """One report per file name: the latest received copy (then the larger id).
+def parsed_reports(reports: DataFrame, max_days: int = 35) -> DataFrame:
+    """One row per file name: its hours, issue date and ``ok`` flag, from the latest received copy.
 
-    An aggregate, not a window: copies are combined map-side, so a file
-    landed many times never gathers in one task.
+    Each document is parsed once, in the task that reads it; only the few
+    numbers it holds are shuffled.  Copies are combined map-side, so a file
+    landed many times never gathers in one task.  The issue date comes from the
+    file name, so a filter on it reaches the scan and spares the parsing.
     """
-    cols = [c for c in reports.columns if c != "file_name"]
-    best = F.max_by(F.struct(*cols), F.struct("received_at", "report_id"))
-    return reports.groupBy("file_name").agg(best.alias("_r")).select("file_name", *[F.col(f"_r.{c}") for c in cols])
+    docs = reports.select("report_id", "area_id", "file_name", "received_at", fx.parse_report("xml").alias("doc"))
+    read = docs.select("file_name", F.struct(
+        "report_id", "area_id", "received_at", F.coalesce(fx.well_formed("doc"), F.lit(False)).alias("ok"),
+        fx.report_hours("doc", max_days).alias("hours")).alias("copy"))
+    best = F.max_by("copy", F.struct("copy.received_at", "copy.report_id"))
+    return read.groupBy("file_name").agg(best.alias("copy")).select(
+        "file_name", fx.issue_date_from_name("file_name").alias("issue_date"), "copy.*")
 
 
-def parsed_reports(reports: DataFrame) -> DataFrame:
-    """The latest copy of each report with its issue date, parsed document and ``ok`` flag."""
-    parsed = latest_copy(reports).select(
-        "report_id", "area_id", "file_name", "received_at",
-        fx.issue_date_from_name("file_name").alias("issue_date"), fx.parse_report("xml").alias("doc"))
-    return parsed.withColumn("ok", F.coalesce(fx.well_formed("doc"), F.lit(False)))
-
-
-def report_rows(parsed: DataFrame, max_days: int = 35) -> DataFrame:
-    rows = fx.explode_hours(parsed.where("ok"), ["area_id", "issue_date", "file_name"], "doc", max_days)
+def report_rows(parsed: DataFrame) -> DataFrame:
+    rows = parsed.where("ok").select("area_id", "issue_date", "file_name", F.inline("hours"))
     return rows.select(*REPORT_COLUMNS)
 
 
@@ -53,8 +51,17 @@ def report_quarantine(parsed: DataFrame) -> DataFrame:
 
 def parse_forecast_reports(reports: DataFrame, max_days: int = 35) -> tuple[DataFrame, DataFrame]:
     """(hourly snapshot rows, quarantined reports) from the landed XML reports."""
-    parsed = parsed_reports(reports)
-    return report_rows(parsed, max_days), report_quarantine(parsed)
+    parsed = parsed_reports(reports, max_days)
+    return report_rows(parsed), report_quarantine(parsed)
+
+
+def newest_report_rows(reports: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """Hourly rows of each area's newest readable report issued by ``as_of`` (newest overall if None)."""
+    parsed = parsed_reports(reports).where(F.col("ok") & (F.size("hours") > 0) & F.col("issue_date").isNotNull())
+    if as_of is not None:
+        parsed = parsed.where(F.col("issue_date") <= F.lit(as_of))
+    newest_first = Window.partitionBy("area_id").orderBy(F.desc("issue_date"))
+    return report_rows(parsed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1"))
 
 
 def forecast_report_check(reports: DataFrame, max_days: int = 35) -> DataFrame:
@@ -69,12 +76,12 @@ def forecast_report_check(reports: DataFrame, max_days: int = 35) -> DataFrame:
         f"aggregate(slice(doc.DocBody.ZonalDemands, 1, {max_days}), 0, (acc, d) -> acc + "
         f"size(filter({entries}, e -> e.EnergyMW IS NULL OR trim(e.EnergyMW) = '')))")
     copies = reports.groupBy("file_name").agg(F.count("*").alias("copies"))
-    return parsed.join(copies, "file_name").select(
+    counted = parsed.select(
         "report_id", "file_name", good.alias("well_formed"),
         F.when(good, F.coalesce(F.size("doc.DocBody.ZonalDemands"), F.lit(0))).cast("int").alias("days"),
         F.when(good, hours).cast("int").alias("hours"),
-        F.when(good, empty).cast("int").alias("empty_values"),
-        "copies")
+        F.when(good, empty).cast("int").alias("empty_values"))
+    return counted.join(copies, "file_name").select(*counted.columns, "copies")
 
 
 def forecast_hour_24_rolled(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.sources import landed_text as lt
@@ -18,8 +18,7 @@ MEASURES = ["temp", "dew", "hum", "wind_dir", "wind_spd", "visibility", "press",
 
 
 def demand_lines(files: DataFrame) -> DataFrame:
-    lines = lt.file_lines(files.where(F.col("kind") == "demand"))
-    return lt.with_header(lines, F.col("line") == lt.DEMAND_HEADER)
+    return lt.file_lines(files.where(F.col("kind") == "demand"), lambda line: line == lt.DEMAND_HEADER)
 
 
 def parse_demand_history(files: DataFrame, as_of: dt.date, years: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -38,11 +37,7 @@ def parse_demand_history(files: DataFrame, as_of: dt.date, years: int = 3) -> tu
 
 
 def weather_lines(files: DataFrame) -> DataFrame:
-    lines = lt.file_lines(files.where(F.col("kind") == "weather"))
-    climate = F.regexp_extract(F.col("line"), r'^"Climate Identifier","(.*)"$', 1)
-    per_file = Window.partitionBy(*lt.FILE_KEY)
-    lines = lines.withColumn("climate_id", F.max(F.nullif(climate, F.lit(""))).over(per_file))
-    return lt.with_header(lines, F.col("line").startswith(lt.WEATHER_HEADER_PREFIX))
+    return lt.file_lines(files.where(F.col("kind") == "weather"), lambda line: line.startswith(lt.WEATHER_HEADER_PREFIX))
 
 
 def parse_weather_history(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,10 +60,8 @@ def parse_weather_history(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def landed_file_check(files: DataFrame, as_of: dt.date, years: int = 3) -> DataFrame:
     """One row per landed file row: header position, data, parsed and short lines, cut end."""
     ended = files.withColumn("cut", ~F.col("body").endswith("\n"))
-    lines = lt.file_lines(ended, ["cut"])
-    is_header = F.when(F.col("kind") == "demand", F.col("line").startswith("Date,")).otherwise(
-        F.col("line").startswith(lt.WEATHER_HEADER_PREFIX))
-    lines = lt.with_header(lines, is_header)
+    lines = lt.file_lines(ended, lambda line: F.when(F.col("kind") == "demand", line.startswith("Date,")).otherwise(
+        line.startswith(lt.WEATHER_HEADER_PREFIX)), ["cut"])
     f = lt.demand_fields("line")
     demand_ok = f["ok"] & F.year(f["date"]).between(as_of.year - years + 1, as_of.year)
     wts = lt.weather_ts(lt.weather_row("line")["date_time"])

@@ -10,7 +10,7 @@ corrupt-record column instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -39,19 +39,22 @@ def issue_date_from_name(file_name: str = "file_name") -> Column:
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
+def report_hours(doc: str = "doc", max_days: int = 35) -> Column:
+    """``date, hour, demand`` of every hour entry of the first ``max_days`` days, in document order.
+
+    Only a day's first ``ZonalDemand`` counts; an empty value is a null demand.
+    """
+    def day_hours(day: Column) -> Column:
+        entries = F.filter(F.coalesce(day["ZonalDemand"][0]["Total"]["Demand"], F.array()), lambda e: e.isNotNull())
+        return F.transform(entries, lambda e: F.struct(
+            F.try_to_date(F.trim(day["DeliveryDate"])).alias("date"),
+            F.trim(e["DeliveryHour"]).try_cast("int").alias("hour"),
+            F.trim(e["EnergyMW"]).try_cast("int").alias("demand")))
+
+    days = F.slice(F.col(f"{doc}.DocBody.ZonalDemands"), 1, max_days)
+    return F.flatten(F.transform(F.filter(days, lambda d: d.isNotNull()), day_hours))
+
+
 def day_entries(doc: str = "doc", max_days: int = 35) -> Column:
     """The first ``max_days`` ZonalDemands elements, in document order."""
     return F.slice(F.col(f"{doc}.DocBody.ZonalDemands"), 1, max_days)
-
-
-def explode_hours(parsed: DataFrame, keys: list[str], doc: str = "doc", max_days: int = 35) -> DataFrame:
-    """One row per (keys, delivery date, hour-ending) with integer MW (null when empty)."""
-    days = parsed.select(*keys, F.explode(day_entries(doc, max_days)).alias("d"))
-    demands = F.col("d.ZonalDemand")[0]["Total"]["Demand"]
-    hours = days.select(*keys, F.col("d.DeliveryDate").alias("_date"),
-                        F.explode_outer(F.coalesce(demands, F.array())).alias("e"))
-    return hours.where(F.col("e").isNotNull()).select(
-        *keys,
-        F.try_to_date(F.trim(F.col("_date"))).alias("date"),
-        F.trim(F.col("e.DeliveryHour")).try_cast("int").alias("hour"),
-        F.trim(F.col("e.EnergyMW")).try_cast("int").alias("demand"))

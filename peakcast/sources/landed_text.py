@@ -9,7 +9,9 @@ quarantine table with their file path and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEMAND_HEADER = "Date,Hour,Market Demand,Area Demand"
@@ -21,7 +23,7 @@ WEATHER_FIELDS = [
     "press", "press_flag", "humidex", "humidex_flag", "wind_chill", "wind_chill_flag", "weather",
 ]
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-FILE_KEY = ["_file_row"]
+CLIMATE_PREFIX = '"Climate Identifier",'
 
 
 def latest_fetch(files: DataFrame) -> DataFrame:
@@ -31,25 +33,25 @@ def latest_fetch(files: DataFrame) -> DataFrame:
     return files.groupBy("file_path").agg(best.alias("_r")).select("file_path", *[F.col(f"_r.{c}") for c in cols])
 
 
-def file_lines(files: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """One row per line: file columns, ``_file_row`` id, ``line_no`` (1-based), ``line``.
+def file_lines(files: DataFrame, is_header: Callable[[Column], Column], carry: list[str] | None = None) -> DataFrame:
+    """One row per line, with its file's columns and ``line_no`` (1-based).
 
-    ``carry`` names extra per-file columns to keep on every line.  A leading
-    byte-order mark and trailing carriage returns are removed.
+    ``header_line`` is the first line of the file for which ``is_header`` holds;
+    ``is_data`` marks the lines with text after it.  Both are found inside the
+    file's own row, so no line is shuffled.  ``carry`` names extra per-file
+    columns to keep; ``climate_id`` is the identifier a weather preamble gives.
+    A leading byte-order mark and trailing carriage returns are removed.
     """
-    carry = carry or []
-    base = ["_file_row", "file_path", "kind", "fetched_at", *carry]
-    tagged = files.withColumn("_file_row", F.monotonically_increasing_id())
-    lines = tagged.select(*base, F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_line"))
-    clean = F.regexp_replace(F.regexp_replace(F.col("_line"), "^\ufeff", ""), "\r$", "")
-    return lines.select(*base, (F.col("_pos") + 1).cast("int").alias("line_no"), clean.alias("line"))
-
-
-def with_header(lines: DataFrame, is_header: Column) -> DataFrame:
-    """Adds ``header_line`` (first header line of the file) and ``is_data``."""
-    per_file = Window.partitionBy(*FILE_KEY)
-    hdr = F.min(F.when(is_header, F.col("line_no"))).over(per_file)
-    return lines.withColumn("header_line", hdr).withColumn(
+    base = ["_file_row", "file_path", "kind", "fetched_at", *(carry or [])]
+    split = files.withColumn("_file_row", F.monotonically_increasing_id()).select(*base, F.transform(
+        F.split("body", "\n"), lambda x: F.regexp_replace(x, "^\ufeff|\r$", "")).alias("_lines"))
+    named = F.filter("_lines", lambda x: x.startswith(CLIMATE_PREFIX))
+    climate = F.array_max(F.transform(named, lambda x: F.regexp_extract(x, f'^{CLIMATE_PREFIX}"(.*)"$', 1)))
+    header = F.nullif(F.array_position(F.transform("_lines", is_header), True), F.lit(0)).cast("int")
+    # A select of its own: beside the generator these would be computed for every line.
+    headed = split.select(*base, "_lines", header.alias("header_line"), F.nullif(climate, F.lit("")).alias("climate_id"))
+    lines = headed.select(*base, "header_line", "climate_id", F.posexplode("_lines").alias("_pos", "line"))
+    return lines.withColumn("line_no", F.col("_pos") + 1).drop("_pos").withColumn(
         "is_data", F.coalesce((F.col("line_no") > F.col("header_line")) & (F.col("line") != ""), F.lit(False)))
 
 

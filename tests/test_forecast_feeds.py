@@ -245,3 +245,9 @@ def test_outlook_demand_matches_chosen_report(spark, sf_small):
         assert [None if np.isnan(x) else x for x in g.value] == [None if v is None else float(v) for v in vals]
         top = max(v for v in vals if v is not None)
         assert (g.horizon_max == top).all()
+
+
+@pytest.mark.parametrize("name", ["read_forecast_snapshot", "daily_scoring_table", "forecast_outlook"])
+def test_documents_are_parsed_once(spark, sf_small, name):
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml") == 1

@@ -111,3 +111,11 @@ def test_grid_mean_and_summary_match_brute_force(spark, sf_small):
     aucs = [r["auc"] for r in jobs.fold_auc(spark, sf_small).collect() if r["auc"] is not None]
     assert summ["folds"] == len(aucs)
     assert summ["std_auc"] == pytest.approx(float(np.std(aucs)))
+
+
+def test_binary_search_counts_bounds(spark):
+    bounds = [0.5, 1.0, 1.0, 2.5, 7.0]
+    values = [0.0, 0.5, 0.7, 1.0, 2.4, 2.5, 6.9, 7.0, 99.0]
+    df = spark.createDataFrame([(v, bounds) for v in values], "s double, b array<double>")
+    found = {r.s: r.n for r in df.select("s", roc.bounds_upto("b", "s", 6).alias("n")).collect()}
+    assert found == {v: sum(b <= v for b in bounds) for v in values}
