@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.operators.cells import invalid_demand
 from peakcast.plans import demand_reports as dr
+from peakcast.plans import watch_reports as wt
 from peakcast.plans import weather_reports as wr
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans import features as fe
@@ -411,6 +412,22 @@ def hourly_peak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
+def peak_day_restatement(spark: SparkSession, tables_dir: str,
+                         known_by: dt.datetime = dt.datetime(2019, 1, 15)) -> DataFrame:
+    """How rows loaded from ``known_by`` on changed each area's yearly peak days."""
+    return wt.peak_day_restatement(_demand(spark, tables_dir), known_by)
+
+
+def peak_day_watch(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_SCORING_DATE) -> DataFrame:
+    """Which forecast days are about to enter the year's five highest."""
+    return wt.peak_day_watch(_demand(spark, tables_dir), _reports(spark, tables_dir), as_of)
+
+
+def scoring_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares the features about to be scored with those learned from."""
+    return wt.scoring_feature_check(daily_training_table(spark, tables_dir), daily_scoring_table(spark, tables_dir))
+
+
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_files")
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakcast.functions.timecols import hour_ending_ts
 from peakcast.sources import landed_text as lt
 
 MEASURES = ["temp", "dew", "hum", "wind_dir", "wind_spd", "visibility", "press", "humidex", "wind_chill"]
@@ -21,13 +22,46 @@ def demand_lines(files: DataFrame) -> DataFrame:
     return lt.file_lines(files.where(F.col("kind") == "demand"), lambda line: line == lt.DEMAND_HEADER)
 
 
+def parsed_demand_lines(files: DataFrame) -> DataFrame:
+    f = lt.demand_fields("line")
+    return demand_lines(files).where("is_data").select("file_path", "line_no", "line", *[c.alias(n) for n, c in f.items()])
+
+
+def parsed_weather_lines(files: DataFrame) -> DataFrame:
+    data = weather_lines(files).where("is_data")
+    parsed = data.select("file_path", "line_no", "line", "climate_id", lt.weather_row("line").alias("r"))
+    return parsed.withColumn("ts", lt.weather_ts(F.col("r.date_time")))
+
+
+def weather_value(name: str) -> Column:
+    return lt.blank_to_null(F.col(f"r.{name}")).try_cast("double").alias(name)
+
+
+def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rows of every demand and weather file at any depth below ``folder``.
+
+    A file's own header tells its kind.  Every year and every copy stays; lines that
+    do not parse are left out, as is a demand file's last line unless a newline ends it.
+    """
+    read = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    path = F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    weather = F.col("value").contains("\n" + lt.WEATHER_HEADER_PREFIX)
+    tail = F.length(F.substring_index("value", "\n", -1))
+    files = read.select(
+        path.alias("file_path"), F.when(weather, "weather").otherwise("demand").alias("kind"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.when(weather, F.col("value")).otherwise(F.left("value", F.length("value") - tail)).alias("body"))
+    demand = parsed_demand_lines(files).where("ok").select(
+        F.lit("demand").alias("kind"), lt.area_code_from_path("file_path").alias("series"),
+        hour_ending_ts("date", "hour").alias("ts"), "market_demand", "demand")
+    readings = parsed_weather_lines(files).where(F.col("ts").isNotNull()).select(
+        F.lit("weather").alias("kind"), F.col("climate_id").alias("series"), "ts", *map(weather_value, ("temp", "dew", "hum", "press")))
+    return demand.unionByName(readings, allowMissingColumns=True)
+
+
 def parse_demand_history(files: DataFrame, as_of: dt.date, years: int = 3) -> tuple[DataFrame, DataFrame]:
     """(history rows, quarantined lines) from the latest fetch of each demand file."""
-    data = demand_lines(lt.latest_fetch(files.where(F.col("kind") == "demand"))).where("is_data")
-    f = lt.demand_fields("line")
-    parsed = data.select("file_path", "line_no", "line", f["ok"].alias("ok"), f["date"].alias("date"),
-                         f["hour"].alias("hour"), f["market_demand"].alias("market_demand"),
-                         f["demand"].alias("demand"))
+    parsed = parsed_demand_lines(lt.latest_fetch(files.where(F.col("kind") == "demand")))
     rows = parsed.where("ok").where(F.year("date").between(as_of.year - years + 1, as_of.year)).select(
         lt.area_code_from_path("file_path").alias("area_code"), "date", "hour", "market_demand", "demand",
         F.year("date").alias("year"), "file_path")
@@ -42,14 +76,12 @@ def weather_lines(files: DataFrame) -> DataFrame:
 
 def parse_weather_history(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(hourly rows, quarantined lines) from the latest fetch of each weather file."""
-    data = weather_lines(lt.latest_fetch(files.where(F.col("kind") == "weather"))).where("is_data")
-    parsed = data.select("file_path", "line_no", "line", "climate_id", lt.weather_row("line").alias("r"))
-    parsed = parsed.withColumn("ts", lt.weather_ts(F.col("r.date_time")))
+    parsed = parsed_weather_lines(lt.latest_fetch(files.where(F.col("kind") == "weather")))
     rows = parsed.where(F.col("ts").isNotNull()).select(
         "climate_id", "ts",
-        lt.blank_to_null(F.col("r.temp")).try_cast("double").alias("temp"),
+        weather_value("temp"),
         lt.blank_to_null(F.col("r.temp_flag")).alias("temp_flag"),
-        *[lt.blank_to_null(F.col(f"r.{m}")).try_cast("double").alias(m) for m in MEASURES[1:]],
+        *map(weather_value, MEASURES[1:]),
         lt.blank_to_null(F.col("r.weather")).alias("weather"), "file_path")
     rows = rows.select("climate_id", "ts", "temp", "temp_flag", *MEASURES[1:], "weather", "file_path")
     bad = parsed.where(F.col("ts").isNull()).select(
