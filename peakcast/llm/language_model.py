@@ -1,17 +1,17 @@
-"""Scoring texts with an n-gram model of the corpus itself.
-
-Words with at least a fixed share of all training words are symbols of an n-gram
-trie, whose size their number bounds; it goes to every task.  All other words
-are one symbol there, and each then has its own share of that symbol by its exact
-count.  Those counts are never gathered in one place: the words meet their equals
-by hash, are counted there, and send back sums per document.
+"""Scoring texts with a trigram model of the corpus itself.
+
+Every word, pair and triple of the training texts counts, however rare, so the
+model grows with the corpus and is never in one place.  It lies in shards by the
+hash of the context: each holds its contexts with all their successors.  Texts
+are read once, into bundles of numbered words.  A bundle sends each distinct
+n-gram once to the shard of its context, which counts the training texts' ones
+and answers every bundle with the counts it needs to score its texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,139 +19,141 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.ngram_trie import Trie, build
-from peakcast.llm.texts import lower_words, map_texts, utf8
+from peakcast.llm.texts import lower_words, utf8
 from peakcast.session import cut_lineage
 
-#: Least shares of all training tokens: of a word that tasks know, of a symbol of the trie, and of an n-gram in it.
-KNOWN, SYMBOL, GRAM = 1e-5, 5e-4, 1e-6
-RARE = np.dtype([("hash", "<u8"), ("row", "<u4"), ("train", "u1")])
-#: Words whose n-grams a task looks up at a time.
-TOGETHER = 500_000
-#: What is summed for each row of the corpus.
-FACTS = "key long, doc_id long, is_row int, n_tokens long, n_known long, n_class long, logs double, class_logs double, trie double"
-NAMES = [c.split()[0] for c in FACTS.split(", ")]
-FIELDS = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}[c.split()[1]]) for c in FACTS.split(", ")])
-SCHEMA = pa.schema([("part", pa.int32()), ("base", pa.int64()), ("rare", pa.binary()), ("facts", pa.list_(pa.struct(list(FIELDS))))])
+#: Words of a bundle, unless one text has more.
+TOGETHER = 1_000_000
+#: What each seen n-gram's count gives to the successors not seen after its context.
+DISCOUNT = 0.5
+#: Not words, as they are empty or a space: before and after each text.
+START, END = b"", b" "
+#: An n-gram's count, and its context's count and number of different successors.
+FOUND = np.dtype([("count", "<u8"), ("total", "<u8"), ("after", "<u8")])
+BUNDLE = pa.schema([("bundle", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
+                    ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("said", pa.binary())])
+BLOCK = pa.schema([("part", pa.int32()), ("bundle", pa.int64()), ("context", pa.binary()), ("word", pa.binary()), ("count", pa.binary())])
+ANSWER = pa.schema([("bundle", pa.int64()), ("part", pa.int32()), ("found", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64())])
+SCORE = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def known_words(train: DataFrame) -> tuple[list[bytes], int, int, int]:
-    """Words of at least the share ``KNOWN``, commonest first; how many of
-    them are symbols of the trie; and the tokens (ends included) and documents read.
+def pack(values: np.ndarray) -> bytes:
+    """The array compressed, first bytes of all values first: sorted and small values take little room."""
+    columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(columns.tobytes(), codec="zstd", asbytes=True)
 
-    A word with that share overall has it in some batch, where it is noted; at
-    most 1 / KNOWN words can pass.
-    """
 
-    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for text in utf8(batch.column(0)):
-            counts.update(lower_words(text))
-        total = counts.total()
-        kept = [(w, n) for w, n in counts.items() if n >= KNOWN * total and n > 1] + [(None, total), (b"", batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
+def unpack(data: bytes, kind: np.dtype | str) -> np.ndarray:
+    size, kind = int.from_bytes(data[:8], "little"), np.dtype(kind)
+    columns = pa.decompress(data[8:], decompressed_size=size * kind.itemsize, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(columns, np.uint8).reshape(kind.itemsize, size).T).view(kind).reshape(size)
+
 
-    counts = cut_lineage(map_texts(train, ["text"], "word binary, n long", rows).groupBy("word").agg(F.sum("n").alias("n")))
-    words, docs = (counts.where(c).agg(F.sum("n")).first()[0] or 0 for c in ("word is null", "word = X''"))
-    found = counts.where(F.col("word").isNotNull() & (F.length("word") > 0) & (F.col("n") >= KNOWN * words)).collect()
-    found.sort(key=lambda r: (-r.n, bytes(r.word)))
-    return [bytes(r.word) for r in found], sum(r.n >= SYMBOL * words for r in found), words + docs, docs
+def bundles(docs: DataFrame) -> DataFrame:
+    """Texts as numbers into the bundle's own list of word hashes, two starts before and an end after each."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
 
-def symbols_of(ids: np.ndarray, size: int) -> np.ndarray:
-    """Symbols of a text's words between two starts and an end; ``size`` words have their own."""
-    return np.concatenate([[size + 2, size + 2], np.where((ids >= 0) & (ids < size), ids, size), [size + 1]])
+        name = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            rows, last = list(zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist())), batch.num_rows - 1
+            ids, held, waiting = defaultdict(), [], 0
+            for i, (doc_id, text, train) in enumerate(rows):
+                if not held:
+                    ids = defaultdict()
+                    ids.default_factory = ids.__len__
+                    start, end = ids[START], ids[END]
+                said = [start, start, *map(ids.__getitem__, lower_words(text)), end]
+                held.append((doc_id, train, len(said) - 2, np.array(said, "<u4")))
+                waiting += len(said)
+                if waiting >= TOGETHER or i == last:
+                    words = np.fromiter(map(xxhash.xxh64_intdigest, ids), "<u8", len(ids))
+                    doc_ids, trains, sizes, texts = zip(*held)
+                    yield pa.RecordBatch.from_pylist([{"bundle": name, "doc_ids": doc_ids, "train": trains, "sizes": sizes,
+                                                       "words": pack(words), "said": pack(np.concatenate(texts))}], BUNDLE)
+                    name, held, waiting = name + 1, [], 0
 
+    return docs.mapInArrow(run, "bundle long, doc_ids array<long>, train array<boolean>, sizes array<int>, words binary, said binary")
 
-def gram_counts(train: DataFrame, words: list[bytes], size: int) -> DataFrame:
-    """``n, code, count``: the known words (n = 0) and the trie's n-grams."""
-    ids, base = {w: i for i, w in enumerate(words)}, size + 3
 
-    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        alone, grams = np.zeros(len(words) + 1, np.int64), [[], [], []]
-        for text in utf8(batch.column(0)):
-            said = lower_words(text)
-            at = np.fromiter(map(ids.get, said, repeat(-1)), np.int64, len(said))
-            alone += np.bincount(at + 1, minlength=len(words) + 1)
-            s = symbols_of(at, size)
-            grams[0].append(s[2:])
-            grams[1].append(s[1:-1] * base + s[2:])
-            grams[2].append((s[:-2] * base + s[1:-1]) * base + s[2:])
-        found = [(np.arange(len(words)), alone[1:])] + [np.unique(np.concatenate(g), return_counts=True) for g in grams]
-        order = np.concatenate([np.full(len(c), n, np.int32) for n, (c, _) in enumerate(found)])
-        yield pa.RecordBatch.from_arrays([pa.array(order), *(pa.array(np.concatenate([f[i] for f in found])) for i in (0, 1))], ["n", "code", "count"])
+def mixed(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """Hashes of 48 bits, the last one free, of pairs of hashes."""
+    x = first * np.uint64(0x9E3779B97F4A7C15) + np.uint64(second)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ (x >> np.uint64(32))) >> np.uint64(17) << np.uint64(1)
 
-    return map_texts(train, ["text"], "n int, code long, count long", rows).groupBy("n", "code").agg(F.sum("count").alias("count"))
 
+def distinct_grams(words: np.ndarray, said: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A bundle's n-grams as context and word, their order by context, and
+    for each word said the places of its single word, pair and triple.
 
-def gram_sums(trie: Trie, codes: list[np.ndarray]) -> list[float]:
-    """Each text's log10 probability in the trie; every distinct n-gram is looked up once."""
-    if not codes:
-        return []
-    found, at = np.unique(np.concatenate(codes), return_inverse=True)
-    logs = trie.log_prob(found // trie.symbols ** 2, found // trie.symbols % trie.symbols, found % trie.symbols)
-    return np.bincount(np.repeat(np.arange(len(codes)), [len(c) for c in codes]), logs[at], len(codes)).tolist()
+    A single word is its own context, marked by the last bit.
+    """
+    said, size = said.astype(np.int64), len(words)
+    at = np.flatnonzero(said)  # starts have number 0
+    pairs, pair = np.unique(said[:-1] * size + said[1:], return_inverse=True)
+    triples, triple = np.unique(pair[at - 2] * size + said[at], return_inverse=True)
+    first, second = words[pairs // size], words[pairs % size]
+    context = np.concatenate([mixed(words, 1) | np.uint64(1), mixed(first, 2), mixed(first * np.uint64(3) ^ second, second)[triples // size]])
+    word = np.concatenate([np.zeros(size, "<u4"), second.astype("<u4"), words[triples % size].astype("<u4")])
+    return context, word, np.argsort(context, kind="stable"), np.stack([said[at], size + pair[at - 1], size + len(pairs) + triple])
 
 
-def _facts(docs: DataFrame, words: list[bytes], counts: np.ndarray, size: int, model: bytes, parts: int) -> DataFrame:
-    """Per part and batch: what tasks know of each document, and its other words' hashes."""
-    ids, logs = {w: i for i, w in enumerate(words)}, np.log10(counts + 1.0)
+def gram_blocks(read: DataFrame, parts: int) -> DataFrame:
+    """Each bundle's distinct n-grams and their counts in its training texts, by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        trie, base = Trie(model, size + 3), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            facts, rare, codes, trie_sums, waiting = [], [], [], [], 0
-            for row, (doc_id, text, train) in enumerate(zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist())):
-                said = lower_words(text)
-                at = np.fromiter(map(ids.get, said, repeat(-1)), np.int64, len(said))
-                s = symbols_of(at, size)
-                codes.append((s[:-2] * (size + 3) + s[1:-1]) * (size + 3) + s[2:])
-                waiting += len(said)
-                if waiting >= TOGETHER:
-                    trie_sums += gram_sums(trie, codes)
-                    codes, waiting = [], 0
-                known, other = at[at >= 0], np.flatnonzero(at < 0)
-                seen = known[counts[known] > 0]
-                facts.append((base + row, doc_id, 1, len(said) + 1, len(seen), int((at >= size).sum() + len(other)),
-                              float(logs[known].sum()), float(logs[known[known >= size]].sum())))
-                if len(other):
-                    found = np.empty(len(other), RARE)
-                    found["hash"] = [xxhash.xxh64_intdigest(said[i]) for i in other]
-                    found["row"], found["train"] = row, train
-                    rare.append(found)
-            trie_sums += gram_sums(trie, codes)
-            facts = [(*f, x) for f, x in zip(facts, trie_sums)]
-            rare = np.concatenate(rare) if rare else np.empty(0, RARE)
-            part = (rare["hash"] % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            yield pa.RecordBatch.from_pylist([{"part": i, "base": base, "rare": rare[order[cuts[i]:cuts[i + 1]]].tobytes(),
-                                               "facts": [dict(zip(NAMES, f)) for f in facts[i::parts]]} for i in range(parts)], SCHEMA)
-            base += batch.num_rows
-
-    return docs.mapInArrow(run, f"part int, base long, rare binary, facts array<struct<{FACTS}>>")
-
-
-def _count_rare(table: pa.Table) -> pa.Table:
-    """The part's facts, and for each document the sums over its words that met here."""
-    blocks = [np.frombuffer(b, RARE) for b in table.column("rare").to_pylist()]
-    keys = np.concatenate([b["row"].astype(np.int64) + base for b, base in zip(blocks, table.column("base").to_pylist())])
-    rare = np.concatenate(blocks)
-    known = pa.Table.from_struct_array(pa.chunked_array([c.flatten() for c in table.column("facts").chunks], pa.struct(list(FIELDS))))
-    if not len(rare):
-        return known
-    _, word = np.unique(rare["hash"], return_inverse=True)
-    count = np.bincount(word, rare["train"])
-    rows, row = np.unique(keys, return_inverse=True)
-    logs = np.bincount(row, np.log10(count[word] + 1))
-    empty = np.zeros(len(rows), np.int64)
-    seen = np.bincount(row, count[word] > 0).astype(np.int64)
-    sums = pa.table([pa.array(rows), pa.nulls(len(rows), pa.int64()), pa.array(empty.astype(np.int32)), pa.array(empty),
-                     pa.array(seen), pa.array(empty), pa.array(logs), pa.array(logs), pa.array(empty.astype(float))], schema=FIELDS)
-    distinct = pa.table([[-1], pa.nulls(1, pa.int64()), pa.array([0], pa.int32()), [int((count > 0).sum())], [0], [0], [0.0], [0.0], [0.0]], schema=FIELDS)
-    return pa.concat_tables([known, sums, distinct])
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            context, word, order, places = distinct_grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"))
+            learned = np.repeat(np.array(row["train"], bool), row["sizes"])
+            count = np.bincount(places[:, learned].ravel(), minlength=len(context)).astype("<u4")
+            context, word, count = context[order], word[order], count[order]
+            cuts = np.searchsorted(context * np.uint64(parts) >> np.uint64(48), np.arange(parts + 1, dtype=np.uint64))
+            yield pa.RecordBatch.from_pylist([{"part": i, "bundle": row["bundle"], "context": pack(context[a:b]), "word": pack(word[a:b]),
+                                               "count": pack(count[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b], BLOCK)
+
+    return read.select("bundle", "train", "sizes", "words", "said").mapInArrow(run, "part int, bundle long, context binary, word binary, count binary")
+
+
+def count_shard(table: pa.Table) -> pa.Table:
+    """Counts over all bundles of the n-grams that met here, for each bundle in the order it sent them."""
+    column = lambda name, kind: [unpack(b, kind) for b in table.column(name).to_pylist()]
+    blocks = column("context", "<u8")
+    context, word, count = np.concatenate(blocks), np.concatenate(column("word", "<u4")), np.concatenate(column("count", "<u4"))
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    opens = np.concatenate([[True], context[1:] != context[:-1]])
+    begins = np.flatnonzero(opens | np.concatenate([[True], word[1:] != word[:-1]]))
+    counts = np.add.reduceat(count[order].astype(np.int64), begins)
+    holder = np.cumsum(opens[begins]) - 1
+    total, after = (np.bincount(holder, x).astype(np.int64) for x in (counts, counts > 0))
+    grams = np.empty(len(begins), FOUND)
+    grams["count"], grams["total"], grams["after"] = counts, total[holder], after[holder]
+    found = np.empty(len(order), FOUND)
+    found[order] = np.repeat(grams, np.diff(np.append(begins, len(order))))
+    single = counts[(context[begins] & np.uint64(1)).astype(bool)]
+    cuts, others = np.cumsum([0, *map(len, blocks)]), [0] * (len(blocks) - 1)
+    return pa.table([table.column("bundle"), table.column("part"), pa.array([pack(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                     pa.array([int(single.sum()), *others]), pa.array([int((single > 0).sum()), *others])], schema=ANSWER)
+
+
+def score_bundle(bundle: pa.Table, answers: pa.Table, mass: int) -> pa.Table:
+    """Scores of a bundle's texts, from what the shards found; ``mass`` divides single words' counts."""
+    row = bundle.to_pylist()[0]
+    context, _, order, places = distinct_grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"))
+    found = np.empty(len(context), FOUND)
+    found[order] = np.concatenate([unpack(b, FOUND) for b in answers.sort_by("part").column("found").to_pylist()])
+    texts = np.repeat(np.arange(len(row["sizes"])), row["sizes"])
+    sums = lambda values: np.bincount(texts, values, len(row["sizes"]))
+    single = found["count"][places[0]]
+    chance = base = (single + 1.0) / mass
+    for place in places[1:]:
+        count, total, after = (found[k][place].astype(float) for k in FOUND.names)
+        longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * after * chance) / np.maximum(total, 1)
+        chance = np.where(total > 0, longer, chance)
+    return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(sums(single > 0).astype(np.int64)),
+                     pa.array(sums(np.log10(base))), pa.array(sums(np.log10(chance)))], schema=SCORE)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -162,24 +164,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` uses single words only.  Null and empty texts are one end.
     Rows that share a doc_id, or have none, are scored one by one.
     """
-    read = docs.select("doc_id", "text", (~held_out).alias("train"))
-    train = read.where("train")
-    words, size, total, ends = known_words(train)
-    counted = cut_lineage(gram_counts(train, words, size))
-    # Shares of the total bound what is collected: 1 / GRAM n-grams of each order.
-    kept = counted.where((F.col("n") < 2) | (F.col("count") >= GRAM * total)).toPandas()
-    of = lambda n: kept[kept.n == n].sort_values("code")[["code", "count"]].to_numpy().T
-    counts = np.zeros(len(words), np.int64)
-    counts[of(0)[0]] = of(0)[1]
-    model = build(size + 3, [tuple(of(n)) for n in (1, 2, 3)])
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    facts = _facts(read, words, counts, size, model, parts).groupBy("part").applyInArrow(_count_rare, FACTS)
-    sums = cut_lineage(facts.groupBy("key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(n).alias(n) for n in NAMES[2:])))
-    distinct = sums.where("key = -1").agg(F.sum("n_tokens")).first()[0] or 0
-    distinct += int((counts > 0).sum()) + (ends > 0)
-    rare_tokens, rare_words = total - ends - int(counts[:size].sum()), distinct - size - (ends > 0)
-    base = F.col("logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
-    score = F.col("trie") + F.col("class_logs") - F.col("n_class") * float(np.log10(rare_tokens + rare_words + 1))
-    return sums.where("key >= 0").select(
-        "doc_id", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), score.alias("score"))
+    read = cut_lineage(bundles(docs.select("doc_id", "text", (~held_out).alias("train"))))
+    answers = cut_lineage(gram_blocks(read, parts).groupBy("part").applyInArrow(
+        count_shard, "bundle long, part int, found binary, tokens long, distinct long"))
+    total, distinct = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
+    mass = total + distinct + 1
+    scored = read.groupBy("bundle").cogroup(answers.select("bundle", "part", "found").groupBy("bundle")).applyInArrow(
+        lambda bundle, found: score_bundle(bundle, found, mass), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

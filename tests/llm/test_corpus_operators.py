@@ -206,6 +206,37 @@ def test_language_model_counts_and_sums(docs, nothing):
     assert language_model.score_documents(nothing, held).count() == 0
 
 
+def test_language_model_knows_rare_words_in_context(spark):
+    r = random.Random(5)
+    filler = [(i, " ".join(f"w{r.randrange(3000)}" for _ in range(400))) for i in range(100)]
+    rows = [*filler, (200, "rareone raretwo rarethree"), (201, "x rareone raretwo rarethree"), (300, "rareone raretwo rarethree"), (301, "rarethree raretwo rareone")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {x.doc_id: x for x in language_model.score_documents(table, F.col("doc_id") >= 300).collect()}
+    assert got[300].base_score == pytest.approx(got[301].base_score) and got[300].score > got[301].score + 3
+
+    train = [[None, None, *t.split(), "."] for i, t in rows if i < 300]
+    grams = [Counter(tuple(t[i - n:i + 1]) for t in train for i in range(2, len(t))) for n in range(3)]
+    mass = sum(grams[0].values()) + len(grams[0]) + 1
+    after = [{}, *({c: [n for g, n in found] for c, found in by_context(g).items()} for g in grams[1:])]
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[0][gram] + 1) / mass
+        seen, below = after[len(gram) - 1].get(gram[:-1], []), chance(gram[1:])
+        return (max(grams[len(gram) - 1][gram] - 0.5, 0) + 0.5 * len(seen) * below) / sum(seen) if seen else below
+
+    for i, text in rows[-6:]:
+        said = [None, None, *text.split(), "."]
+        assert got[i].score == pytest.approx(sum(np.log10(chance(tuple(said[j - 2:j + 1]))) for j in range(2, len(said))))
+
+
+def by_context(grams):
+    found = {}
+    for gram, n in grams.items():
+        found.setdefault(gram[:-1], []).append((gram, n))
+    return found
+
+
 def test_trie_probabilities_sum_to_one():
     r = np.random.default_rng(1)
     said, size = r.integers(0, 6, 4000), 6
