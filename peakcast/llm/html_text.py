@@ -23,6 +23,8 @@ from peakcast.llm.texts import map_texts
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|$)|<[!?][^>]*(?:>|$)|[^<]+|<", re.S)
 #: Elements whose content is never text of the page.
 SKIPPED = "script style template noscript svg math head iframe object select textarea canvas video audio".split()
+#: Where each of them ends: what stands before its closing tag need not be HTML.
+CLOSING = {name: re.compile(rf"</{name}(?![\w:-])[^>]*(?:>|$)", re.I) for name in SKIPPED}
 #: Elements that hold no part of an article.
 ASIDE = "nav footer aside form button dialog menu".split()
 MARKED = "article main".split()
@@ -53,19 +55,18 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     """
     marked = re.search(r"<(?:article|main)\b", page, re.I)
     open_: list[tuple[str, bool]] = []
-    skip = None
-    for token in TOKEN.finditer(page):
+    at = 0
+    while token := TOKEN.match(page, at):
+        at = token.end()
         end, name, rest = token[1], (token[2] or "").lower(), token[3] or ""
-        if skip:
-            if end and name == skip:
-                skip = None
-            continue
         inside = any(n in MARKED for n, _ in open_)
         place = "none" if not marked else "in" if inside else "out"
         if name:
             aside = any(around for _, around in open_)
             if name in SKIPPED and not end:
-                skip = None if rest.endswith("/") else name
+                if not rest.endswith("/"):
+                    closing = CLOSING[name].search(page, at)
+                    at = closing.end() if closing else len(page)
                 continue
             if end:
                 for i in range(len(open_) - 1, -1, -1):

@@ -256,3 +256,8 @@ def test_main_text_without_and_with_marks(spark):
     got = {r.page_id: r.text for r in html_text.extract(table, html_text.learn_weights(table)).collect()}
     assert got == {0: "Tié A one two three four five six", 1: "Tié A one two three four five six", 2: "", 3: "", 4: ""}
     assert html_text.extract(table.where("false"), html_text.learn_weights(table.where("false"))).count() == 0
+
+
+def test_scripts_end_at_their_closing_tag():
+    page = "<article><p>one two</p><script>for(i=0;i<n;i++){f(i)}</script><p>three</p><STYLE>a<b</Style ><p>four</p></article>"
+    assert html_text.main_text(page, {}) == "one two three four"
