@@ -28,6 +28,8 @@ CLOSING = {name: re.compile(rf"</{name}(?![\w:-])[^>]*(?:>|$)", re.I) for name i
 #: Elements that hold no part of an article.
 ASIDE = "nav footer aside form button dialog menu".split()
 MARKED = "article main".split()
+#: Elements whose first one on a page is likely to stand in or around its article.
+HEADS = ["h1", *MARKED]
 #: Elements that do not interrupt a line of text.
 INLINE = ("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
           "sub sup time tt u var wbr img").split()
@@ -54,7 +56,10 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     What only surrounds an article comes with the kind ``around``.
     """
     marked = re.search(r"<(?:article|main)\b", page, re.I)
-    open_: list[tuple[str, bool]] = []
+    open_: list[tuple[str, tuple[int, ...]]] = []
+    #: Numbers of the open elements that may surround an article; negative if they cannot hold one.
+    around: tuple[int, ...] = ()
+    pieces, words, heads = [], Counter(), {}
     at = 0
     while token := TOKEN.match(page, at):
         at = token.end()
@@ -62,7 +67,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
         inside = any(n in MARKED for n, _ in open_)
         place = "none" if not marked else "in" if inside else "out"
         if name:
-            aside = any(around for _, around in open_)
+            before = around
             if name in SKIPPED and not end:
                 if not rest.endswith("/"):
                     closing = CLOSING[name].search(page, at)
@@ -71,21 +76,48 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
             if end:
                 for i in range(len(open_) - 1, -1, -1):
                     if open_[i][0] == name:
+                        around = open_[i][1]
                         del open_[i:]
                         break
             elif name not in VOID and name not in LOOSE and not rest.endswith("/"):
                 said = " ".join(a or b or c for a, b, c in NAMES.findall(rest))
-                around = name in ASIDE or (name == "header" and not inside) or (
-                    name not in ("html", "body", *MARKED) and bool(AROUND.search(said))) or bool(HIDDEN.search(rest))
+                never = (name in ASIDE and name != "form") or (name == "header" and not inside) or bool(HIDDEN.search(rest))
                 open_.append((name, around))
-            yield ("around", place, "") if aside or any(around for _, around in open_) else (name, place, None)
+                if never or name == "form" or (name not in ("html", "body", *MARKED) and AROUND.search(said)):
+                    around += (-len(pieces) - 1 if never else len(pieces) + 1,)
+            if name in HEADS and not end:
+                heads.setdefault(name, around)
+            pieces.append((name, place, None, max(before, around, key=len)))
         elif token[0][:1] != "<" or token[0] == "<":
-            if any(around for _, around in open_):
-                yield "around", place, token[0]
-            elif any(n == "a" for n, _ in open_):
-                yield "word link", place, token[0]
-            else:
-                yield "word " + next((n for n, _ in reversed(open_) if n in CONTEXTS), "text"), place, token[0]
+            link = any(n == "a" for n, _ in open_)
+            if not link:
+                words[around] += len(token[0].split())
+            kind = "link" if link else next((n for n, _ in reversed(open_) if n in CONTEXTS), "text")
+            pieces.append((f"word {kind}", place, token[0], around))
+    wrap = wrappers(words, list(heads.values()))
+    for kind, place, text, around in pieces:
+        yield (kind, place, text) if wrap.issuperset(around) else ("around", place, text or "")
+
+
+def wrappers(words: Counter, heads: list[tuple[int, ...]]) -> set[int]:
+    """Elements that look like an article's surroundings but hold the article itself.
+
+    ``words`` counts words by the elements around them, and ``heads`` has those
+    around the first heading and marks.  An element with a head wraps the article if
+    it has more words than stand free of all such elements; one without, if it has
+    most of the page's words and ten times as many.
+    """
+    found: set[int] = set()
+    while True:
+        held: Counter = Counter()
+        for around, n in words.items():
+            held[next((x for x in around if x not in found), 0)] += n
+        free = held.pop(0, 0)
+        more = [x for x, n in held.items() if x > 0 and (
+            n > free and any(x in head for head in heads) or n > 10 * free and 2 * n > words.total())]
+        if not more:
+            return found
+        found.add(max(more, key=held.get))
 
 
 def count_features(page: str) -> Counter:

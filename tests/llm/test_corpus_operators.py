@@ -261,3 +261,18 @@ def test_main_text_without_and_with_marks(spark):
 def test_scripts_end_at_their_closing_tag():
     page = "<article><p>one two</p><script>for(i=0;i<n;i++){f(i)}</script><p>three</p><STYLE>a<b</Style ><p>four</p></article>"
     assert html_text.main_text(page, {}) == "one two three four"
+
+
+@pytest.mark.parametrize("wrapper", ["<form action='/'>", "<div class='page has-sidebar'>", "<form><div class='page has-sidebar'>"])
+@pytest.mark.parametrize("mark", ["article", "div"])
+def test_wrapped_pages_keep_their_text(wrapper, mark):
+    story = f"<{mark}><h1>Title</h1><p>one two three four</p><p>five six seven</p></{mark}>"
+    aside = "<div class='comments'><p>I disagree a lot</p></div><form>q w e</form><footer>Owner</footer>"
+    ends = "</div>" * wrapper.count("<div") + "</form>" * wrapper.count("<form")
+    page = f"<body><nav><a href='#'>Menu item</a></nav>{wrapper}{story}{aside}{ends}</body>"
+    assert html_text.main_text(page, {}) == "Title one two three four five six seven"
+
+
+def test_long_comments_are_no_article():
+    page = f"<body><div><h1>Title</h1><p>one two three</p></div><div class='comments'><p>{'I disagree ' * 9}</p></div></body>"
+    assert html_text.main_text(page, {}) == "Title one two three"
