@@ -2,8 +2,9 @@
 
 Words score above zero where content stands and tags below, so the article is
 the contiguous run with the greatest sum, found in one scan.  The weights are log
-odds counted on pages that mark their content with an article or main element;
-on such pages words outside the mark count against a run.
+odds counted on pages that mark their content with an article or main element.
+All pages are then scored by those weights alone, as a mark can also stand on a
+teaser.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from peakcast.llm.texts import map_texts
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|$)|<[!?][^>]*(?:>|$)|[^<]+|<", re.S)
 #: Elements whose content is never text of the page.
-SKIPPED = "script style template noscript svg math head iframe object select textarea canvas video audio".split()
+SKIPPED = "title script style template noscript svg math head iframe object select textarea canvas video audio".split()
 #: Where each of them ends: what stands before its closing tag need not be HTML.
 CLOSING = {name: re.compile(rf"</{name}(?![\w:-])[^>]*(?:>|$)", re.I) for name in SKIPPED}
 #: Elements that hold no part of an article.
@@ -53,7 +54,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
 
     ``kind`` is the tag's name or ``word``; ``place`` says whether a piece is in a
     marked element (``in``), beside one (``out``) or on a page without (``none``).
-    What only surrounds an article comes with the kind ``around``.
+    What only surrounds an article comes with the kind ``around``, or ``around link``.
     """
     marked = re.search(r"<(?:article|main)\b", page, re.I)
     open_: list[tuple[str, tuple[int, ...]]] = []
@@ -96,7 +97,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
             pieces.append((f"word {kind}", place, token[0], around))
     wrap = wrappers(words, list(heads.values()))
     for kind, place, text, around in pieces:
-        yield (kind, place, text) if wrap.issuperset(around) else ("around", place, text or "")
+        yield (kind, place, text) if wrap.issuperset(around) else ("around link" if kind == "word link" else "around", place, text or "")
 
 
 def wrappers(words: Counter, heads: list[tuple[int, ...]]) -> set[int]:
@@ -121,13 +122,19 @@ def wrappers(words: Counter, heads: list[tuple[int, ...]]) -> set[int]:
 
 
 def count_features(page: str) -> Counter:
-    """Words and tags of a marked page by kind and whether they are content."""
+    """Words and tags of a marked page by kind and whether they are content.
+
+    Marks that hold fewer words than stand beside them are teasers and teach nothing.
+    """
     found: Counter = Counter()
     for kind, place, text in page_tokens(page):
+        if kind == "around link":  # menus show what links are
+            kind = "word link"
         if place != "none" and kind != "around":
             known = kind if " " in kind or kind in INLINE + CONTEXTS + LOOSE + ["ul", "ol"] else "other"
             found[known, place == "in"] += len(text.split()) if text else 1
-    return found
+    inside, beside = (sum(n for (kind, c), n in found.items() if c == content and " " in kind and kind != "word link") for content in (True, False))
+    return found if inside >= beside else Counter()
 
 
 def learn_weights(pages: DataFrame) -> dict[str, float]:
@@ -153,15 +160,14 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best run, blocks joined by one space; empty if nothing scores above zero."""
     pieces: list[tuple[float, str]] = []
-    for kind, place, text in page_tokens(page or ""):
+    for kind, _, text in page_tokens(page or ""):
         if text is None:
             pieces.append((weights.get(kind, weights.get("other", UNSEEN_TAG)), "" if kind in INLINE else " "))
-        elif kind == "around":
+        elif kind.startswith("around"):
             pieces.append((0.0, " "))
         else:
             text = html.unescape(text)
-            each = {"in": MOST, "out": -MOST, "none": weights.get(kind, UNSEEN_WORD)}[place]
-            pieces.append((each * len(text.split()), text))
+            pieces.append((weights.get(kind, UNSEEN_WORD) * len(text.split()), text))
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (score, _) in enumerate(pieces):
         if total <= 0:

@@ -276,3 +276,14 @@ def test_wrapped_pages_keep_their_text(wrapper, mark):
 def test_long_comments_are_no_article():
     page = f"<body><div><h1>Title</h1><p>one two three</p></div><div class='comments'><p>{'I disagree ' * 9}</p></div></body>"
     assert html_text.main_text(page, {}) == "Title one two three"
+
+
+def test_marks_teach_weights_but_do_not_choose_the_text(spark):
+    menu = "<title>Site name</title><nav><a href='/'>Menu item</a> <a href='/b'>Other item</a></nav>"
+    story = "<h1>Title</h1><p>one two three four five six</p><p>seven eight nine ten</p>"
+    teaser = "<article class='card'><h3><a href='/next'>Read this next story</a></h3></article>"
+    pages = [f"{menu}<article>{story}</article>"] * 5 + [
+        f"{menu}<div class='post'>{story}</div>", f"{menu}<div class='post'>{story}</div>{teaser}", f"{menu}{teaser}<div class='post'>{story}</div>{teaser}"]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.text for r in html_text.extract(table, html_text.learn_weights(table)).collect()}
+    assert got == {"Title one two three four five six seven eight nine ten"}
