@@ -5,6 +5,8 @@ segments of the shorter one, at a position that their lengths bound.  Lines are
 therefore joined on (length, segment number, segment) with the few substrings
 of the longer line that could hold it, and the pairs that remain are checked by
 a bit-parallel automaton over the diagonals within ``edits`` of the main one.
+Longer lines are also near if one word was changed for another, of any length:
+the first or the second half of their words is then the same.
 All of it is DataFrame expressions.
 """
 
@@ -15,11 +17,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.texts import WORD
+from peakcast.llm.texts import SPACE, WORD
 from peakcast.session import cut_lineage
 
 #: Frequent letters whose counts screen pairs before their texts are read.
 LETTERS = "etaon"
+#: Least characters and words of a line that is still the same with another word in it.
+LONG_CHARS, LONG_WORDS = 30, 5
 #: Hash slots that pick the lines whose texts are read: the most rows broadcast.
 SLOTS = 1 << 20
 
@@ -40,10 +44,28 @@ def line_classes(lines: DataFrame, edits: int) -> DataFrame:
     sized = lines.withColumn("size", F.length("line"))
     keyed = sized.select("h", "g", F.struct(F.col("doc_id").isNull(), "doc_id", "line_no").alias("place"),
                          "size", letter_counts(F.col("line"), F.col("size")).alias("letters"),
-                         index.alias("index"), probes.alias("probes"))
+                         index.alias("index"), probes.alias("probes"), word_keys(F.col("line"), F.col("size")).alias("halves"))
     return keyed.groupBy("h", "g").agg(
         F.min("place").alias("first"), F.count("*").alias("places"), F.first("size").alias("size"),
-        F.first("letters").alias("letters"), F.first("index").alias("index"), F.first("probes").alias("probes"))
+        F.first("letters").alias("letters"), F.first("index").alias("index"), F.first("probes").alias("probes"),
+        F.first("halves").alias("halves"))
+
+
+def word_keys(line: Column, size: Column) -> Column:
+    """Hashed keys of the two halves of a long line's words; none of a shorter line."""
+    words = F.split(line, SPACE)
+    count = F.size(words)
+    half = F.floor(count / 2).cast("int")
+    keys = F.array(F.xxhash64(count, F.lit("first"), F.slice(words, 1, half)),
+                   F.xxhash64(count, F.lit("second"), F.slice(words, half + 1, count - half)))
+    return F.when((size >= LONG_CHARS) & (count >= LONG_WORDS), keys).otherwise(F.array().cast("array<long>"))
+
+
+def one_word_changed(a: Column, b: Column) -> Column:
+    """Whether two long lines have as many words and at most one of them differs."""
+    x, y = F.split(a, SPACE), F.split(b, SPACE)
+    differ = F.size(F.filter(F.zip_with(x, y, lambda v, w: ~v.eqNullSafe(w)), lambda d: d))
+    return (F.least(F.length(a), F.length(b)) >= LONG_CHARS) & (F.size(x) >= LONG_WORDS) & (F.size(x) == F.size(y)) & (differ <= 1)
 
 
 def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
@@ -126,25 +148,29 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def near_lines(lines: DataFrame, classes: DataFrame, edits: int = 1, min_chars: int = 10) -> DataFrame:
-    """Links between distinct lines at most ``edits`` edits apart.
+    """Links between distinct lines at most ``edits`` edits, or in long lines one word, apart.
 
     Columns ``h, g`` name the line whose first place is later, ``to_h, to_g`` the
     earlier one.  Both lines have at least ``min_chars`` characters: in shorter
     ones an edit makes another word.
     """
     keyed = classes.where(F.col("size") >= max(min_chars, edits + 1))
-    left = keyed.select("h", "g", "letters", "first", F.explode(F.array_distinct("probes")).alias("key"))
-    right = keyed.select(*(F.col(c).alias(f"to_{c}") for c in ("h", "g", "letters", "first")),
-                         F.explode("index").alias("key"))
-    pairs = cut_lineage(left.join(right, (left.key == right.key) & ((left.h != right.to_h) | (left.g != right.to_g))
-                                  & letters_allow(F.col("letters"), F.col("to_letters"), edits))
-                        .select("h", "g", "first", "to_h", "to_g", "to_first").distinct())
+    names = ("h", "g", "letters", "first")
+    left = keyed.select(*names, F.explode(F.array_distinct("probes")).alias("key"))
+    right = keyed.select(*(F.col(c).alias(f"to_{c}") for c in names), F.explode("index").alias("key"))
+    close = left.join(right, (left.key == right.key) & ((left.h != right.to_h) | (left.g != right.to_g))
+                      & letters_allow(F.col("letters"), F.col("to_letters"), edits))
+    one = keyed.select("h", "g", "first", F.explode("halves").alias("key"))
+    other = one.toDF("to_h", "to_g", "to_first", "to_key")
+    worded = one.join(other, (one.key == other.to_key) & (F.struct("h", "g") > F.struct("to_h", "to_g")))
+    ends = ("h", "g", "first", "to_h", "to_g", "to_first")
+    pairs = cut_lineage(close.select(*ends).unionAll(worded.select(*ends)).distinct())
     ends = pairs.select("h").union(pairs.select("to_h"))
     slots = ends.select(F.pmod("h", F.lit(SLOTS)).alias("slot")).distinct()
     texts = lines.join(F.broadcast(slots), F.pmod("h", F.lit(SLOTS)) == slots["slot"]) \
         .groupBy("h", "g").agg(F.first("line").alias("line"))
     read = pairs.join(texts, ["h", "g"]).join(texts.toDF("to_h", "to_g", "to_line"), ["to_h", "to_g"])
-    links = read.where(within_edits(F.col("line"), F.col("to_line"), edits))
+    links = read.where(one_word_changed(F.col("line"), F.col("to_line")) | within_edits(F.col("line"), F.col("to_line"), edits))
     one = F.struct("first", "h", "g")
     two = F.struct(F.col("to_first").alias("first"), F.col("to_h").alias("h"), F.col("to_g").alias("g"))
     ordered = links.select(F.greatest(one, two).alias("late"), F.least(one, two).alias("early")).distinct()
@@ -154,8 +180,8 @@ def near_lines(lines: DataFrame, classes: DataFrame, edits: int = 1, min_chars:
 def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 10) -> DataFrame:
     """``doc_id, repeats, links``: the numbers (from 0) of each document's repeated lines.
 
-    A line repeats if an equal one, or one at most ``edits`` edits away, has an
-    earlier place by (doc_id, line number); ``links`` counts the different near
+    A line repeats if an equal one, or one at most ``edits`` edits or in a long line
+    one word away, has an earlier place by (doc_id, line number); ``links`` counts the different near
     lines of all the document's lines.  Only documents with either have a row.
     """
     lines = document_lines(docs)

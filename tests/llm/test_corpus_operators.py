@@ -105,6 +105,14 @@ def test_repeated_lines_go_and_rows_stay(spark, docs, nothing):
     assert line_dedup.line_report(nothing).count() == 0
 
 
+def test_long_lines_with_one_other_word_repeat(spark):
+    line = "the committee will meet again on {} to vote"
+    table = spark.createDataFrame([(1, line.format("Monday")), (2, line.format("Wednesday")), (3, line.format("Monday").replace("the", "another")),
+                                   (4, "another committee will meet again on Friday to decide"), (5, "meet me on Monday")], "doc_id long, text string")
+    assert {r.doc_id: r.repeats for r in line_dedup.line_report(table).collect()} == {1: [], 2: [0], 3: [0], 4: [], 5: []}
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("text = ''").collect()} == {2, 3}
+
+
 def test_toxic_words_are_learned_and_located(spark, docs, nothing):
     r = random.Random(1)
     rows = [(i, t + (" You grukfoo thing." if i % 4 == 0 else ""), i % 4 == 0) for i, t in enumerate(texts(8, 400))]
