@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.llm import html_text, language_model, line_dedup, mixing, packing, quality, simhash, sketches, token_counts, toxicity
+from peakcast.llm import (divergence, fill_middle, html_text, language_id, language_model, line_dedup, mixing, packing, quality,
+                          simhash, sketches, token_counts, toxicity)
 from peakcast.sources.tables import read_table
 
 
@@ -93,3 +94,22 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log probability under a model of the documents not held out."""
     found = language_model.score_documents(_documents(spark, tables_dir), held_out(7, 2))
     return found.withColumn("held_out", held_out(7, 2))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and reordered to teach filling gaps, and whether it can be put together again."""
+    made = fill_middle.fill_in_middle(_documents(spark, tables_dir))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and which words set each apart."""
+    return divergence.source_divergence(_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by profiles of the documents that are not held out."""
+    docs = _documents(spark, tables_dir)
+    profiles = language_id.learn_profiles(docs.where(~held_out(3, 1)))
+    return language_id.identify(docs, profiles).withColumn("held_out", held_out(3, 1))

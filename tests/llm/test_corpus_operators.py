@@ -15,8 +15,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from peakcast.llm import (html_text, language_model, line_dedup, mixing, ngram_trie, packing, quality, simhash,
-                          sketches, token_counts, toxicity)
+from peakcast.llm import (divergence, fill_middle, html_text, language_id, language_model, line_dedup, mixing, ngram_trie, packing,
+                          quality, simhash, sketches, token_counts, toxicity)
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, key long, part int, s string"
@@ -295,3 +295,109 @@ def test_marks_teach_weights_but_do_not_choose_the_text(spark):
     table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     got = {r.text for r in html_text.extract(table, html_text.learn_weights(table)).collect()}
     assert got == {"Title one two three four five six seven eight nine ten"}
+
+
+def examples(doc_id, text):
+    """A text's tokens and its example, found by splitting all of it."""
+    tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    digest = hashlib.sha256(f"42:{doc_id}".encode()).hexdigest()
+    h = [int(digest[i:i + 8], 16) for i in range(0, 32, 8)]
+    if not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 50:
+        return len(tokens), "plain", None, None, text
+    a, b = sorted(x % (len(tokens) + 1) for x in h[:2])
+    prefix, middle, suffix = ("".join(t) for t in (tokens[:a], tokens[a:b], tokens[b:]))
+    if h[3] % 100 < 80:
+        return len(tokens), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(tokens), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def test_gap_examples_match_whole_tokenization_and_restore(spark, docs, nothing):
+    r = random.Random(9)
+    odd = ["".join(r.choice(["a", "é", " ", "\n", "\x0b", "\xa0", "<", "P", ">", "<S>" if i % 9 == 0 else "b"]) for _ in range(r.randint(0, 40))) for i in range(300)]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
+    made = fill_middle.fill_in_middle(table)
+    got = made.withColumn("restored", fill_middle.restore(F.col("output"), F.col("form"))).collect()
+    text = {r.doc_id: r.text or "" for r in table.collect()}
+    assert len(got) == table.count() and {r.form for r in got} == {"plain", "psm", "spm"}
+    for x in got:
+        assert x.restored == text[x.doc_id]
+        if x.doc_id is not None:
+            assert (x.n, x.form, x.prefix_chars, x.middle_chars, x.output) == examples(x.doc_id, text[x.doc_id])
+    assert fill_middle.fill_in_middle(nothing).count() == 0
+
+
+def test_token_places_do_not_depend_on_chunks(monkeypatch):
+    monkeypatch.setattr(fill_middle, "CHUNK", 4)
+    r, known = random.Random(4), fill_middle.ChunkCounts()
+    for _ in range(500):
+        text = "".join(r.choice("ab é\n\x1c  ") for _ in range(r.randint(0, 80)))
+        places = fill_middle.TokenPlaces(text.encode(), known)
+        tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+        assert b"".join(places.chunks).decode() == text and places.count == len(tokens)
+        assert [places.end(n) for n in range(len(tokens) + 1)] == [len("".join(tokens[:n]).encode()) for n in range(len(tokens) + 1)]
+
+
+def divergence_by_pairs(rows):
+    """The same report by way of every term for every pair of sources."""
+    term, low = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), {c: c + 32 for c in range(65, 91)}
+    uses, holding, out = {}, {}, []
+    for lang, source, text in rows:
+        found = [t.translate(low) for t in term.findall(text or "")]
+        uses.setdefault((lang or "", source or ""), Counter()).update(found)
+        holding.setdefault(lang or "", Counter()).update(set(found))
+    ranked = lambda found: sorted(found, key=lambda x: (-x[1], x[0].encode()))
+    for lang, docs in holding.items():
+        kept = [t for t, n in docs.items() if n >= 30]
+        sources = {s: c for (of, s), c in uses.items() if of == lang}
+
+        def share(count):
+            total = sum(count[t] for t in kept)
+            return {t: 1 + 10 ** 9 * (count[t] + 5) // (total + 5 * len(kept)) for t in kept}
+
+        p, q = {s: share(c) for s, c in sources.items()}, share(sum(sources.values(), Counter()))
+        for s in sources:
+            pairs = ranked((o, sum(abs(p[s][t] - p[o][t]) for t in kept)) for o in sources if o != s)
+            terms = ranked((t, p[s][t] - q[t]) for t in kept if sources[s][t] and p[s][t] > q[t])[:50]
+            out += [(lang, s, part, *x, i) for part, found in (("pair", pairs), ("term", terms)) for i, x in enumerate(found, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("held", [400_000, 50])
+def test_source_divergence_matches_all_pairs(spark, docs, nothing, monkeypatch, held):
+    monkeypatch.setattr(divergence, "HELD", held)
+    r = random.Random(6)
+    word = lambda: r.choice("Alpha beta gamma delta épée eta theta iota Kappa lambda mu nu xi".split()) + r.choice(["", "", "s", "x"])
+    rows = [(i, r.choice(["en", "en", "fr", None]), r.choice(["a", "a", "b", "c", "é", None]), None if i % 50 == 0 else " ".join(word() for _ in range(r.randint(0, 30))))
+            for i in range(600)] + [(900, "xx", "lonely", "few words"), (901, "yy", "a", None), (902, "yy", "b", "9 9")]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string").withColumn("term", F.lit(1)).withColumn("n", F.lit(2)).repartition(5)
+    got = sorted(map(tuple, divergence.source_divergence(table).collect()))
+    assert got == divergence_by_pairs([r[1:] for r in rows])
+    assert divergence.source_divergence(nothing.withColumn("lang", F.lit("en"))).count() == 0
+
+
+def test_languages_of_unseen_texts(spark, docs, nothing):
+    said = {"en": "the quick brown fox jumps over a lazy dog while they think about what should have been there",
+            "de": "der schnelle braune Fuchs springt über den faulen Hund und dann läuft er nicht mehr durch die Straße",
+            "fr": "le renard brun saute par dessus le chien paresseux et puis il ne court plus dans les rues où nous étions"}
+    r = random.Random(3)
+    rows = [(i, lang, " ".join(r.sample(t.split(), 12)), i % 3 == 0) for i, (lang, t) in enumerate([*said.items()] * 40)]
+    rows = [(i, lang, text, i >= 90) for i, lang, text, _ in rows] + [(500, "en", None, False), (501, None, "zzz", False), (502, "en", "12 - 34", True)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string, held boolean").withColumn("score", F.lit("x"))
+    profiles = language_id.learn_profiles(table.where("not held"))
+    got = {x.doc_id: x for x in language_id.identify(table, profiles).collect()}
+    assert profiles.langs == ["de", "en", "fr"] and len(got) == len(rows)
+    assert all(got[i].lang_pred == lang and 0 < got[i].score <= 1 for i, lang, _, held in rows if held and i < 500)
+    assert [(got[i].lang_pred, got[i].score) for i in (500, 502)] == [("und", 0.0)] * 2
+    assert language_id.identify(docs, profiles).count() == docs.count()
+    none = language_id.learn_profiles(nothing.withColumn("lang", F.lit("en")))
+    assert {x.lang_pred for x in language_id.identify(docs, none).collect()} == {"und"}
+
+
+def test_gram_counts_do_not_depend_on_pieces(monkeypatch):
+    text = "Où  est-il? L'été, 12 nuits…ẞ"
+    whole = language_id.gram_counts(text)
+    padded = [f" {w} " for w in re.findall(r"[^\W\d_]+", text.lower())]
+    assert whole[1].sum() == sum(len(w) - 2 + len(w) - 1 + len(w) - 2 for w in padded)
+    for size in (1, 2, 3, 7, len(text)):
+        monkeypatch.setattr(language_id, "TOGETHER", size)
+        assert all((a == b).all() for a, b in zip(language_id.gram_counts(text), whole))
