@@ -22,7 +22,8 @@ from peakcast.plans import validation as va
 from peakcast.plans import classifier as cl
 from peakcast.plans import forecaster as fc
 from peakcast.plans import history as hi
-from peakcast.session import cut_lineage, output_path
+from peakcast.session import cut_lineage, output_path, run_tag
+from peakcast.sources import landed_text as lt
 from peakcast.sources import sinks
 from peakcast.sources.tables import read_table
 
@@ -172,6 +173,11 @@ def ingest_forecast_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def forecast_day_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report's delivery days as rows of 24 hourly columns."""
+    return ff.forecast_day_profiles(_reports(spark, tables_dir))
+
+
 def forecast_report_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     check = cut_lineage(ff.forecast_report_check(_reports(spark, tables_dir)))
     sinks.write_table(check.where(~check["well_formed"]), output_path(spark, "forecast_check_quarantine"))
@@ -314,12 +320,11 @@ def temperature_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.temperature_sensitivity(daily_training_table(spark, tables_dir))
 
 
-def _train_daily_model(spark: SparkSession, tables_dir: str) -> cl.PeakModel:
-    """Fit the daily classifier on all history and store it with its feature list."""
+def _train_daily_model(spark: SparkSession, tables_dir: str) -> tuple[cl.PeakModel, str]:
+    """The daily classifier fitted on all history, and the folder where it was stored."""
     training = cut_lineage(daily_training_table(spark, tables_dir))
     model = cl.fit(training, fe.DAILY_FEATURES, cl.DAILY_PARAMS)
-    cl.save(model, output_path(spark, "daily_model"))
-    return model
+    return model, cl.save(spark, model, output_path(spark, "daily_model"))
 
 
 def daily_peak_risk(spark: SparkSession, tables_dir: str,
@@ -329,7 +334,7 @@ def daily_peak_risk(spark: SparkSession, tables_dir: str,
     The model and its feature list go to ``daily_model``; keyed predictions to
     ``daily_predictions``.
     """
-    model = _train_daily_model(spark, tables_dir)
+    model, _ = _train_daily_model(spark, tables_dir)
     rows = daily_scoring_table(spark, tables_dir, as_of)
     scored = cl.with_steps(cl.score(model, rows, ["area_id", "date"]), "area_id", "date")
     preds = cut_lineage(scored.select("area_id", "date", "step", "prediction", "p0", "p1"))
@@ -337,22 +342,49 @@ def daily_peak_risk(spark: SparkSession, tables_dir: str,
     return preds
 
 
+def peak_risk_replay(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_SCORING_DATE) -> DataFrame:
+    """What daily runs from ``cutoff`` on would have said, beside what then happened.
+
+    One classifier learns from the days before ``cutoff`` alone and scores the
+    forecasts of every later issue date; without both labels among those days,
+    nothing is predicted.
+    """
+    from pyspark.sql import functions as F
+
+    demand, areas = _demand(spark, tables_dir), _areas(spark, tables_dir)
+    known = fe.daily_training_table(demand.where(F.col("date") < F.lit(cutoff)),
+                                    _weather(spark, tables_dir).where(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")), areas)
+    training = cut_lineage(known)
+    rows = fe.past_scoring_tables(_reports(spark, tables_dir), _weather_forecasts(spark, tables_dir),
+                                  _stations(spark, tables_dir), areas, cutoff)
+    keys = ["area_id", "issue_date", "date"]
+    if all(cl.class_counts(training)):
+        scored = cl.score(cl.fit(training, fe.DAILY_FEATURES, cl.DAILY_PARAMS), rows, keys)
+    else:
+        scored = rows.select(*keys, F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("p1"))
+    return scored.join(fe.daily_labels(demand), ["area_id", "date"]).select(
+        *keys, F.datediff("date", "issue_date").alias("lead_day"), "label", "prediction", "p1")
+
+
 def export_predictions_text(spark: SparkSession, tables_dir: str,
                             as_of: dt.date | None = DEFAULT_SCORING_DATE) -> DataFrame:
     """Daily predictions as two headerless text files (classes; p0,p1) in %.18e notation."""
     preds = daily_peak_risk(spark, tables_dir, as_of)
     lines = sinks.prediction_lines(preds)
     ordered = lines.orderBy("area_id", "date")
-    root = output_path(spark, "prediction_text")
-    sinks.write_text_lines(ordered, "class_line", f"{root}/classes")
-    sinks.write_text_lines(ordered, "prob_line", f"{root}/probabilities")
+
+    def write(folder: str) -> None:
+        sinks.write_text_lines(ordered, "class_line", f"{folder}/classes")
+        sinks.write_text_lines(ordered, "prob_line", f"{folder}/probabilities")
+
+    sinks.write_version(spark, output_path(spark, "prediction_text"), write)
     return lines
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily features ranked by how many tree nodes split on them."""
-    model = _train_daily_model(spark, tables_dir)
-    return cut_lineage(cl.split_counts(spark, output_path(spark, "daily_model"), model.features))
+    model, folder = _train_daily_model(spark, tables_dir)
+    return cut_lineage(cl.split_counts(spark, folder, model.features))
 
 
 def _daily_out_of_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,7 +429,7 @@ def hourly_peak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     training = cut_lineage(hourly_training_table(spark, tables_dir))
     model = cl.fit(training, fe.HOURLY_FEATURES, cl.HOURLY_PARAMS)
-    cl.save(model, output_path(spark, "hourly_model"))
+    cl.save(spark, model, output_path(spark, "hourly_model"))
     series = fe.hourly_series_long(training)
     horizon = dr.forecast_horizon_frame(_demand(spark, tables_dir))
     forecasts = fc.series_forecast(series, horizon)
@@ -438,9 +470,8 @@ def refresh_demand_history(spark: SparkSession, tables_dir: str, as_of: dt.date
     Unparseable lines go to ``demand_history_quarantine`` with path and line number.
     """
     rows, bad = hi.parse_demand_history(_landed(spark, tables_dir), as_of)
-    path = output_path(spark, "demand_history")
     sinks.write_table(bad, output_path(spark, "demand_history_quarantine"))
-    sinks.write_table(rows, path, ["year"])
+    path = sinks.write_table(rows, output_path(spark, "demand_history"), ["year"])
     return spark.read.schema(rows.schema).parquet(path).select(
         "area_code", "date", "hour", "market_demand", "demand", "year", "file_path")
 
@@ -449,15 +480,21 @@ def refresh_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite ``weather_history`` (partitioned by year) from the landed weather files."""
     from pyspark.sql import functions as F
     rows, bad = hi.parse_weather_history(_landed(spark, tables_dir))
-    path = output_path(spark, "weather_history")
     sinks.write_table(bad, output_path(spark, "weather_history_quarantine"))
     dated = rows.withColumn("year", F.year("ts"))
-    sinks.write_table(dated, path, ["year"])
+    path = sinks.write_table(dated, output_path(spark, "weather_history"), ["year"])
     return spark.read.schema(dated.schema).parquet(path).select(*rows.columns)
 
 
-def landed_file_check(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return hi.landed_file_check(_landed(spark, tables_dir), as_of)
+def landed_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hi.landed_file_check(_landed(spark, tables_dir))
+
+
+def read_raw_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file laid out under its own name, then read back from the folder as one history."""
+    folder = output_path(spark, f"raw_files/{run_tag()}")
+    lt.write_bodies(_landed(spark, tables_dir).where("kind in ('demand', 'weather')"), folder)
+    return hi.read_raw_folder(spark, folder)
 
 
 def demand_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,6 +543,5 @@ def hourly_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     """The hourly classifier's ten features ranked by how many tree nodes split on them."""
     training = cut_lineage(hourly_training_table(spark, tables_dir))
     model = cl.fit(training, fe.HOURLY_FEATURES, cl.HOURLY_PARAMS)
-    path = output_path(spark, "hourly_model")
-    cl.save(model, path)
-    return cut_lineage(cl.split_counts(spark, path, model.features))
+    folder = cl.save(spark, model, output_path(spark, "hourly_model"))
+    return cut_lineage(cl.split_counts(spark, folder, model.features))

@@ -23,6 +23,7 @@ from peakcast.operators.topk import label_top_days
 from peakcast.plans.demand_reports import with_peak_bands
 from peakcast.plans import forecast_feeds as ff
 from peakcast.plans.weather_reports import hourly_readings
+from peakcast.session import cut_lineage
 
 DEMAND_HOURS = list(range(1, 25))
 CLOCK_HOURS = list(range(24))
@@ -124,6 +125,56 @@ def chosen_weather_forecast(hourly: DataFrame, as_of: dt.date | None) -> DataFra
     return hourly.join(newest, ["station_id", "forecast_id"], "left_semi")
 
 
+def _forecast_demand(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The 27 demand features of each forecast day from a report's hourly rows."""
+    hourly = rows.withColumn("demand", F.col("demand").cast("double"))
+    return hourly.groupBy(*keys, "date").agg(
+        *hour_columns("demand", DEMAND_HOURS, "demand", agg="avg"),
+        F.max("demand").alias("demand_max"), F.avg("demand").alias("demand_mean"), F.min("demand").alias("demand_min"))
+
+
+def known_weather_forecast(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """``runs`` (``station_id, issue_date``) with the newest forecast requested by the end of that day.
+
+    An as-of join without pairing: runs and forecasts of a station are put in one
+    order of time, and each run takes the last forecast before it.  A station has a
+    few requests a day.
+    """
+    asked = forecasts.select("station_id", F.col("requested_at").alias("at"), F.lit(1).alias("asked"), "forecast_id",
+                             F.lit(None).cast("date").alias("issue_date"))
+    ends = runs.select("station_id", F.date_add("issue_date", 1).cast("timestamp_ntz").alias("at"), F.lit(0).alias("asked"),
+                       F.lit(None).cast("long").alias("forecast_id"), "issue_date")
+    before = Window.partitionBy("station_id").orderBy("at", "asked", "forecast_id")
+    placed = asked.unionByName(ends).withColumn("forecast_id", F.last("forecast_id", ignorenulls=True).over(before))
+    return placed.where("asked = 0 and forecast_id is not null").select("station_id", "issue_date", "forecast_id")
+
+
+def past_scoring_tables(reports: DataFrame, forecasts: DataFrame, stations: DataFrame, areas: DataFrame,
+                        first: dt.date) -> DataFrame:
+    """``daily_scoring_table`` as it was on every issue date from ``first`` on, in one plan.
+
+    One row per area, ``issue_date`` and forecast day.  Each area's report of that
+    date meets the weather forecast that its station had by then.
+    """
+    issued = ff.report_rows(ff.parsed_reports(reports).where(F.col("issue_date") >= F.lit(first)))
+    demand_days = cut_lineage(_forecast_demand(issued, ["area_id", "issue_date"]))
+    runs = demand_days.select("area_id", "issue_date").distinct().join(areas.select("area_id", "station_id"), "area_id")
+    hourly = ff.upsample_weather(forecasts, stations)
+    wx = cut_lineage(_daily_weather(hourly.select("station_id", "forecast_id", "requested_at", "ts", *WEATHER_MEASURES),
+                                    ["station_id", "forecast_id", "requested_at"]))
+    known = known_weather_forecast(runs.select("station_id", "issue_date").distinct(),
+                                   wx.select("station_id", "forecast_id", "requested_at").distinct())
+    days = runs.join(known, ["station_id", "issue_date"]).join(wx, ["station_id", "forecast_id"]).where("date >= issue_date")
+    joined = days.join(demand_days, ["area_id", "issue_date", "date"], "left")
+    return joined.select("area_id", "issue_date", "date", *DAILY_FEATURES[:27], *_calendar_from_date(), *DAILY_FEATURES[30:])
+
+
+def daily_labels(demand: DataFrame, k: int = 5) -> DataFrame:
+    """``area_id, date, label`` of every recorded day, as in the daily training table."""
+    daily = demand_cells(demand).groupBy("area_id", "date").agg(F.max("demand").alias("demand_max"))
+    return label_top_days(daily, ["area_id"], k, value="demand_max").select("area_id", "date", "label")
+
+
 def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: DataFrame,
                         areas: DataFrame, as_of: dt.date | None, roll_hour_24: bool = False) -> DataFrame:
     """The 111 daily features for the days the chosen weather forecast covers.
@@ -138,13 +189,7 @@ def daily_scoring_table(reports: DataFrame, forecasts: DataFrame, stations: Data
     report = ff.newest_report_rows(reports, as_of)
     if roll_hour_24:
         report = report.withColumn("date", F.to_date(hour_ending_ts("date", "hour")))
-    demand_days = report.groupBy("area_id", "date").agg(
-        *hour_columns("demand", DEMAND_HOURS, "demand", agg="avg"),
-        F.max("demand").cast("double").alias("demand_max"), F.avg("demand").alias("demand_mean"),
-        F.min("demand").cast("double").alias("demand_min"))
-    demand_days = demand_days.select(
-        "area_id", "date", *[F.col(f"demand_{h}").cast("double") for h in DEMAND_HOURS],
-        "demand_max", "demand_mean", "demand_min")
+    demand_days = _forecast_demand(report, ["area_id"])
     hourly = chosen_weather_forecast(ff.upsample_weather(forecasts, stations), as_of)
     wx = _daily_weather(hourly.select("station_id", "ts", *WEATHER_MEASURES), ["station_id"])
     if as_of is not None:

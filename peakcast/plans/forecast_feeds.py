@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakcast.functions.rowstats import row_stats
 from peakcast.functions.timecols import hour_ending_ts
 from peakcast.operators.cells import demand_cells
+from peakcast.operators.pivot import hour_columns
 from peakcast.operators.interpolate import interpolate_linear, time_spine
+from peakcast.session import cut_lineage
 from peakcast.sources import forecast_xml as fx
 from peakcast.sources import weather_json as wj
 
@@ -57,11 +60,46 @@ def parse_forecast_reports(reports: DataFrame, max_days: int = 35) -> tuple[Data
 
 def newest_report_rows(reports: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Hourly rows of each area's newest readable report issued by ``as_of`` (newest overall if None)."""
-    parsed = parsed_reports(reports).where(F.col("ok") & (F.size("hours") > 0) & F.col("issue_date").isNotNull())
+    return report_rows(newest_readable(reports, as_of))
+
+
+def newest_readable(reports: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """``parsed_reports`` rows of each area's newest issue by ``as_of`` that holds hours.
+
+    Issues are ranked without their documents.  Only the newest is parsed; an area
+    where that one is unreadable tries the next one, then the next two, and so on.
+    """
+    issues = reports.select("report_id", "area_id", "file_name", "received_at").withColumn(
+        "issue_date", fx.issue_date_from_name("file_name")).where("issue_date is not null")
     if as_of is not None:
-        parsed = parsed.where(F.col("issue_date") <= F.lit(as_of))
+        issues = issues.where(F.col("issue_date") <= F.lit(as_of))
+    copy = F.max(F.struct("received_at", "report_id", "area_id")).alias("copy")
     newest_first = Window.partitionBy("area_id").orderBy(F.desc("issue_date"))
-    return report_rows(parsed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1"))
+    waiting = cut_lineage(issues.groupBy("file_name", "issue_date").agg(copy).select("copy.report_id", "copy.area_id", "file_name", "issue_date")
+                          .withColumn("age", F.dense_rank().over(newest_first)))
+    found, oldest = None, 1
+    while found is None or not waiting.isEmpty():
+        chosen = waiting.where(F.col("age") <= oldest).select("report_id", "file_name")
+        parsed = parsed_reports(reports.join(chosen, ["report_id", "file_name"], "left_semi")).where(F.col("ok") & (F.size("hours") > 0))
+        parsed = cut_lineage(parsed.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age"))
+        found = parsed if found is None else found.unionAll(parsed)
+        waiting = cut_lineage(waiting.where(F.col("age") > oldest).join(parsed, "area_id", "left_anti"))
+        oldest *= 2
+    return found
+
+
+def forecast_day_profiles(reports: DataFrame) -> DataFrame:
+    """One row per report and delivery day, with its 24 hours as columns.
+
+    An hour that a report gives more than once keeps its first value.
+    """
+    hours = list(range(1, 25))
+    rows = parsed_reports(reports).where("ok").select("area_id", "issue_date", "file_name", F.posexplode("hours").alias("place", "entry"))
+    known = rows.select("area_id", "issue_date", F.struct("file_name", "place").alias("order"), "entry.*").where(
+        F.col("hour").between(1, 24) & F.col("demand").isNotNull() & F.col("date").isNotNull())
+    days = known.groupBy("area_id", "issue_date", "date").agg(*hour_columns("demand", hours, "demand", agg="first", order="order"))
+    columns = [f"demand_{h}" for h in hours]
+    return days.select("*", *row_stats(columns, "demand"))
 
 
 def forecast_report_check(reports: DataFrame, max_days: int = 35) -> DataFrame:

@@ -89,13 +89,15 @@ def parse_weather_history(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def landed_file_check(files: DataFrame, as_of: dt.date, years: int = 3) -> DataFrame:
-    """One row per landed file row: header position, data, parsed and short lines, cut end."""
+def landed_file_check(files: DataFrame) -> DataFrame:
+    """One row per landed file row: header position, data, parsed and short lines, cut end.
+
+    Lines of every year count, and so do files that a later fetch replaced.
+    """
     ended = files.withColumn("cut", ~F.col("body").endswith("\n"))
     lines = lt.file_lines(ended, lambda line: F.when(F.col("kind") == "demand", line.startswith("Date,")).otherwise(
         line.startswith(lt.WEATHER_HEADER_PREFIX)), ["cut"])
-    f = lt.demand_fields("line")
-    demand_ok = f["ok"] & F.year(f["date"]).between(as_of.year - years + 1, as_of.year)
+    demand_ok = lt.demand_fields("line")["ok"]
     wts = lt.weather_ts(lt.weather_row("line")["date_time"])
     weather_ok = wts.isNotNull()
     parsed = F.when(F.col("kind") == "demand", demand_ok).otherwise(weather_ok)

@@ -9,8 +9,10 @@ quarantine table with their file path and line number.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,38 @@ CLIMATE_PREFIX = '"Climate Identifier",'
 
 
 def latest_fetch(files: DataFrame) -> DataFrame:
-    """One row per file path: the latest fetch (an aggregate, combined map-side)."""
-    cols = [c for c in files.columns if c != "file_path"]
-    best = F.max_by(F.struct(*cols), F.struct("fetched_at", F.length("body")))
-    return files.groupBy("file_path").agg(best.alias("_r")).select("file_path", *[F.col(f"_r.{c}") for c in cols])
+    """One row per file path: the latest fetch, the longer body if two were fetched at once.
+
+    ``files`` is read from a table.  The winners are found by their time, size and
+    place in the table; only then are their bodies read, where they lie.  The list
+    of winners is small enough to send to the tasks unless there are very many files.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    sized = files.select("file_path", F.struct("fetched_at", F.length("body").alias("size"), place.alias("place")).alias("fetch"))
+    won = sized.groupBy("file_path").agg(F.max("fetch").alias("fetch")).select("fetch.place")
+    placed = files.select("*", place.alias("_place"))
+    return placed.join(won, placed["_place"] == won["place"], "left_semi").drop("_place")
+
+
+def write_bodies(files: DataFrame, folder: str) -> int:
+    """Write every row's body below ``folder`` as a file of its own name; returns their number.
+
+    The tasks write, each row into a folder numbered by its place in the input, so
+    repeated rows stay apart and a repeated task writes the same files again.
+    ``folder`` is a path or address that all machines share.
+    """
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for number, kind, path, body in zip(*(c.to_pylist() for c in batch.columns)):
+                place = f"{root}/{kind}/{number}"
+                store.create_dir(place)
+                with store.open_output_stream(f"{place}/{path.rsplit('/', 1)[-1]}") as out:
+                    out.write((body or "").encode())
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["written"])
+
+    numbered = files.select(F.monotonically_increasing_id().alias("number"), "kind", "file_path", "body")
+    return numbered.mapInArrow(write, "written long").agg(F.sum("written")).first()[0] or 0
 
 
 def file_lines(files: DataFrame, is_header: Callable[[Column], Column], carry: list[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from peakcast import jobs
 from peakcast.plans import classifier as cl
 from peakcast.plans import features as fe
 from peakcast.session import output_path
+from peakcast.sources.sinks import newest_version
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def test_daily_peak_risk_laws(spark, preds):
     for _, g in preds.groupby("area_id"):
         g = g.sort_values("date")
         assert list(g.step) == list(range(1, len(g) + 1))
-    stored = cl.load(output_path(spark, "daily_model"))
+    stored = cl.load(spark, newest_version(spark, output_path(spark, "daily_model")))
     assert stored.features == fe.DAILY_FEATURES
 
 
@@ -41,7 +42,7 @@ def test_model_separates_training_peaks(spark, sf_small):
 def test_export_text_format(spark, sf_small):
     lines = jobs.export_predictions_text(spark, sf_small).toPandas()
     assert lines.class_line.isin(["0.000000000000000000e+00", "1.000000000000000000e+00"]).all()
-    root = output_path(spark, "prediction_text").replace("file:", "")
+    root = newest_version(spark, output_path(spark, "prediction_text")).replace("file:", "")
     written = [ln for f in sorted(glob.glob(f"{root}/probabilities/part-*")) for ln in open(f).read().splitlines()]
     assert len(written) == len(lines)
     for ln in written:

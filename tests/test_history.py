@@ -123,8 +123,7 @@ def test_landed_file_check(spark, request, which):
                 parts = ln.split(",")
                 ok = (len(parts) == 4 and re.match(r"^\d{4}-\d{2}-\d{2}$", parts[0].strip())
                       and re.match(r"^\d+$", parts[1].strip()) and 1 <= int(parts[1]) <= 24
-                      and NUMBER.match(parts[3].strip())
-                      and 2016 <= int(parts[0][:4]) <= 2018)
+                      and NUMBER.match(parts[3].strip()))
                 parsed += bool(ok)
             else:
                 fields = next(csv.reader(io.StringIO(ln)))

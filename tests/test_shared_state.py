@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from peakcast import jobs
 from peakcast.functions import seasonal
+from peakcast.plans import classifier as cl
 from peakcast.plans import demand_reports as dr
 from peakcast.session import output_path
+from peakcast.sources.sinks import newest_version
+from peakcast.sources.tables import table_path
+from peakcast.streaming.upsert import state_folder
 
 
 def test_refresh_with_no_row_in_range_is_empty(spark, sf_small):
@@ -29,7 +34,18 @@ def test_area_has_one_zone_on_odd_rows(spark, odd_dir):
 
 def test_merged_forecast_is_written(spark, sf_small):
     got = jobs.latest_forecast_merge(spark, sf_small)
-    assert spark.read.parquet(output_path(spark, "current_forecast") + "/*").count() >= got.count() > 0
+    root = state_folder(output_path(spark, "current_forecast"), table_path(sf_small, "forecast_reports"))
+    assert spark.read.parquet(newest_version(spark, root)).count() == got.count() > 0
+
+
+def test_runs_at_once_keep_their_own_versions(spark, sf_small, scratch):
+    training = jobs.hourly_training_table(spark, sf_small).limit(3000).withColumn("label", (F.col("hour") > 17).cast("int")).cache()
+    models = [cl.fit(training, features, cl.TreeParams(2, 0.3, 2)) for features in (["hour"], ["hour", "demand"])]
+    with ThreadPoolExecutor(2) as pool:
+        folders = list(pool.map(lambda m: cl.save(spark, m, f"{scratch}/models"), models))
+    assert [cl.load(spark, f).features for f in folders] == [m.features for m in models]
+    assert newest_version(spark, f"{scratch}/models") == max(folders)
+    assert [r.feature for r in cl.split_counts(spark, folders[0], ["hour"]).collect()] == ["hour"]
 
 
 def test_stream_reads_a_table_of_parts(spark, sf_small, scratch):
