@@ -5,19 +5,22 @@ segments of the shorter one, at a position that their lengths bound.  Lines are
 therefore joined on (length, segment number, segment) with the few substrings
 of the longer line that could hold it, and the pairs that remain are checked by
 a bit-parallel automaton over the diagonals within ``edits`` of the main one.
-Longer lines are also near if one word was changed for another, of any length:
-the first or the second half of their words is then the same.
+
+In longer lines one word may also be changed for another, of any length.  Such
+lines can form large families, so they are grouped, never paired: lines that share
+half of their words are grouped by what is left when one word is masked.
 All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.texts import SPACE, WORD
+from peakcast.llm.texts import WORD
 from peakcast.session import cut_lineage
 
 #: Frequent letters whose counts screen pairs before their texts are read.
@@ -26,6 +29,13 @@ LETTERS = "etaon"
 LONG_CHARS, LONG_WORDS = 30, 5
 #: Hash slots that pick the lines whose texts are read: the most rows broadcast.
 SLOTS = 1 << 20
+#: Line numbers below this fit beside a doc_id in a place; rows without an id come last.
+LINES, LAST = 1 << 32, Decimal(10 ** 30)
+
+
+def place(doc_id: Column, line_no: Column) -> Column:
+    """A number that orders lines by document, then line."""
+    return (F.coalesce(doc_id.cast("decimal(20,0)") * F.lit(LINES), F.lit(LAST)) + line_no).cast("decimal(38,0)")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -38,38 +48,42 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def line_classes(lines: DataFrame, edits: int) -> DataFrame:
     """One row per distinct line: its first place, number of places and join keys.
 
-    Texts stay where they are; equal lines meet as hashes and keys alone.
+    Texts stay where they are; equal lines meet as hashes and keys alone.  Each
+    key has a column of its own, so that lines are combined by hash, not sorted.
     """
     index, probes = segment_keys(F.col("line"), F.col("size"), edits)
-    sized = lines.withColumn("size", F.length("line"))
-    keyed = sized.select("h", "g", F.struct(F.col("doc_id").isNull(), "doc_id", "line_no").alias("place"),
-                         "size", letter_counts(F.col("line"), F.col("size")).alias("letters"),
-                         index.alias("index"), probes.alias("probes"), word_keys(F.col("line"), F.col("size")).alias("halves"))
-    return keyed.groupBy("h", "g").agg(
-        F.min("place").alias("first"), F.count("*").alias("places"), F.first("size").alias("size"),
-        F.first("letters").alias("letters"), F.first("index").alias("index"), F.first("probes").alias("probes"),
-        F.first("halves").alias("halves"))
-
-
-def word_keys(line: Column, size: Column) -> Column:
-    """Hashed keys of the two halves of a long line's words; none of a shorter line."""
-    words = F.split(line, SPACE)
+    # Computed once for all keys, as a column of an earlier step.
+    read = lines.select("h", "g", place(F.col("doc_id"), F.col("line_no")).alias("first"), "line",
+                        F.length("line").alias("size"), F.split("line", " ").alias("words"))
+    keys = {"letters": letter_counts(F.col("line"), F.col("size")), **{f"index{i}": k for i, k in enumerate(index)},
+            **{f"probe{i}": k for i, k in enumerate(probes)}, **word_keys(F.col("words"), F.col("size")),
+            "odd": F.when(is_long(F.col("words"), F.col("size")), F.size("words") % 2)}
+    keyed = read.select("h", "g", "first", "size", *(k.alias(name) for name, k in keys.items()))
+    return keyed.groupBy("h", "g").agg(F.min("first").alias("first"), F.count("*").alias("places"),
+                                       *(F.max(c).alias(c) for c in ("size", *keys)))
+
+
+def is_long(words: Column, size: Column) -> Column:
+    return (size >= LONG_CHARS) & (F.size(words) >= LONG_WORDS)
+
+
+def word_keys(words: Column, size: Column) -> dict[str, Column]:
+    """Hashed keys of the two halves of a long line's words; null for a shorter line."""
     count = F.size(words)
     half = F.floor(count / 2).cast("int")
-    keys = F.array(F.xxhash64(count, F.lit("first"), F.slice(words, 1, half)),
-                   F.xxhash64(count, F.lit("second"), F.slice(words, half + 1, count - half)))
-    return F.when((size >= LONG_CHARS) & (count >= LONG_WORDS), keys).otherwise(F.array().cast("array<long>"))
+    return {"half0": F.when(is_long(words, size), F.xxhash64(count, F.lit(0), F.slice(words, 1, half))),
+            "half1": F.when(is_long(words, size), F.xxhash64(count, F.lit(1), F.slice(words, half + 1, count - half)))}
 
 
 def one_word_changed(a: Column, b: Column) -> Column:
-    """Whether two long lines have as many words and at most one of them differs."""
-    x, y = F.split(a, SPACE), F.split(b, SPACE)
+    """Whether two long lines differ in exactly one of as many words."""
+    x, y = F.split(a, " "), F.split(b, " ")
     differ = F.size(F.filter(F.zip_with(x, y, lambda v, w: ~v.eqNullSafe(w)), lambda d: d))
-    return (F.least(F.length(a), F.length(b)) >= LONG_CHARS) & (F.size(x) >= LONG_WORDS) & (F.size(x) == F.size(y)) & (differ <= 1)
+    return is_long(x, F.length(a)) & is_long(y, F.length(b)) & (F.size(x) == F.size(y)) & (differ == 1)
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
-    """Arrays of hashed keys under which a line is indexed, and by which it probes.
+def segment_keys(line: Column, size: Column, edits: int) -> tuple[list[Column], list[Column]]:
+    """Hashed keys under which a line is indexed, and by which it probes.
 
     Of a line of length n (``size``) the last n mod (edits + 1) segments are one longer.
     A probe for a line d shorter tries segment i only where the edits before and
@@ -96,7 +110,7 @@ def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column
                     at = start + shift
                     inside = (at >= 1) & (at + width - 1 <= size)
                     probes.append(F.when(inside, key(length, i, at, width)))
-    return F.array(*index), F.array_compact(F.array(*probes))
+    return index, probes
 
 
 def letter_counts(line: Column, size: Column) -> Column:
@@ -147,54 +161,99 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(F.abs(F.length(a) - F.length(b)) <= edits, reached).otherwise(False)
 
 
-def near_lines(lines: DataFrame, classes: DataFrame, edits: int = 1, min_chars: int = 10) -> DataFrame:
-    """Links between distinct lines at most ``edits`` edits, or in long lines one word, apart.
+def key_array(classes: DataFrame, name: str) -> Column:
+    """The distinct keys in the columns ``name0``, ``name1`` and so on."""
+    return F.array_distinct(F.array_compact(F.array(*(c for c in classes.columns if c.startswith(name)))))
 
-    Columns ``h, g`` name the line whose first place is later, ``to_h, to_g`` the
-    earlier one.  Both lines have at least ``min_chars`` characters: in shorter
-    ones an edit makes another word.
+
+def near_pairs(classes: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``h, g, to_h, to_g``: lines that share a segment and have about the same letters.
+
+    One edit in a long line changes one word, which ``word_families`` finds, unless
+    it makes or removes a space.  For one edit, long lines therefore meet only if
+    one has an odd and the other an even number of words: the members of a large
+    family, which share most segments, don't meet at all.
     """
     keyed = classes.where(F.col("size") >= max(min_chars, edits + 1))
-    names = ("h", "g", "letters", "first")
-    left = keyed.select(*names, F.explode(F.array_distinct("probes")).alias("key"))
-    right = keyed.select(*(F.col(c).alias(f"to_{c}") for c in names), F.explode("index").alias("key"))
-    close = left.join(right, (left.key == right.key) & ((left.h != right.to_h) | (left.g != right.to_g))
-                      & letters_allow(F.col("letters"), F.col("to_letters"), edits))
-    one = keyed.select("h", "g", "first", F.explode("halves").alias("key"))
-    other = one.toDF("to_h", "to_g", "to_first", "to_key")
-    worded = one.join(other, (one.key == other.to_key) & (F.struct("h", "g") > F.struct("to_h", "to_g")))
-    ends = ("h", "g", "first", "to_h", "to_g", "to_first")
-    pairs = cut_lineage(close.select(*ends).unionAll(worded.select(*ends)).distinct())
-    ends = pairs.select("h").union(pairs.select("to_h"))
-    slots = ends.select(F.pmod("h", F.lit(SLOTS)).alias("slot")).distinct()
-    texts = lines.join(F.broadcast(slots), F.pmod("h", F.lit(SLOTS)) == slots["slot"]) \
-        .groupBy("h", "g").agg(F.first("line").alias("line"))
-    read = pairs.join(texts, ["h", "g"]).join(texts.toDF("to_h", "to_g", "to_line"), ["to_h", "to_g"])
-    links = read.where(one_word_changed(F.col("line"), F.col("to_line")) | within_edits(F.col("line"), F.col("to_line"), edits))
+    odd = F.lit(None) if edits > 1 else F.col("odd")
+    every = F.array(F.lit(0)) if edits > 1 else F.array(F.lit(0), F.lit(1))
+    side = lambda number: F.explode(F.when(odd.isNull(), every).otherwise(F.array(number))).alias("side")
+    left = keyed.select("h", "g", "letters", key_array(classes, "probe").alias("keys"), side(1 - odd)) \
+        .select("h", "g", "letters", "side", F.explode("keys").alias("key"))
+    right = keyed.select("h", "g", "letters", key_array(classes, "index").alias("keys"), side(odd)) \
+        .select(*(F.col(c).alias(f"to_{c}") for c in ("h", "g", "letters")), "side", F.explode("keys").alias("key"))
+    return left.join(right, (left.key == right.key) & (left.side == right.side) & ((left.h != right.to_h) | (left.g != right.to_g))
+                     & letters_allow(F.col("letters"), F.col("to_letters"), edits)).select("h", "g", "to_h", "to_g").distinct()
+
+
+def sharing_words(classes: DataFrame) -> DataFrame:
+    """``h, g`` of the long lines that have half of their words in common with another one."""
+    halves = classes.select("h", "g", F.explode(key_array(classes, "half")).alias("key"))
+    shared = halves.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
+    return halves.join(shared, "key").select("h", "g").distinct()
+
+
+def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``h, g, line, first`` of at least the lines whose hash ``h`` is wanted."""
+    slots = wanted.select(F.pmod("h", F.lit(SLOTS)).alias("slot")).distinct()
+    found = lines.join(F.broadcast(slots), F.pmod("h", F.lit(SLOTS)) == slots["slot"])
+    return found.groupBy("h", "g").agg(F.first("line").alias("line"), F.min(place(F.col("doc_id"), F.col("line_no"))).alias("first"))
+
+
+def near_lines(pairs: DataFrame, texts: DataFrame, edits: int = 1) -> DataFrame:
+    """Links between the ``pairs`` that are at most ``edits`` edits apart, without those of ``word_families``.
+
+    Columns ``h, g`` name the line whose first place is later, ``to_h, to_g`` the
+    earlier one.
+    """
+    read = pairs.join(texts, ["h", "g"]).join(texts.toDF("to_h", "to_g", "to_line", "to_first"), ["to_h", "to_g"])
+    links = read.where(within_edits(F.col("line"), F.col("to_line"), edits) & ~one_word_changed(F.col("line"), F.col("to_line")))
     one = F.struct("first", "h", "g")
     two = F.struct(F.col("to_first").alias("first"), F.col("to_h").alias("h"), F.col("to_g").alias("g"))
     ordered = links.select(F.greatest(one, two).alias("late"), F.least(one, two).alias("early")).distinct()
     return ordered.select("late.h", "late.g", F.col("early.h").alias("to_h"), F.col("early.g").alias("to_g"))
 
 
+def word_families(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """``h, g, late, links`` of the wanted lines that differ from others in one word.
+
+    Lines of a family are equal but for the word at one place.  A line is ``late``
+    if it isn't the first of a family; ``links`` counts the other lines of all its
+    families, of which no two share a line.
+    """
+    hashes = F.transform(F.split("line", " "), lambda word, i: F.xxhash64(word, i))
+    hashed = wanted.join(texts, ["h", "g"]).select("h", "g", "first", hashes.alias("hashes"))
+    whole = hashed.withColumn("whole", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)))
+    masked = whole.select("h", "g", "first", F.explode(F.transform(
+        "hashes", lambda x, i: F.xxhash64(F.size("hashes"), i, F.col("whole").bitwiseXOR(x)))).alias("rest"))
+    families = masked.groupBy("rest").agg(F.min("first").alias("oldest"), F.count("*").alias("lines")).where("lines > 1")
+    return masked.join(families, "rest").groupBy("h", "g").agg(
+        F.max(F.col("first") > F.col("oldest")).alias("late"), F.sum(F.col("lines") - 1).alias("links"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 10) -> DataFrame:
     """``doc_id, repeats, links``: the numbers (from 0) of each document's repeated lines.
 
     A line repeats if an equal one, or one at most ``edits`` edits or in a long line
-    one word away, has an earlier place by (doc_id, line number); ``links`` counts the different near
-    lines of all the document's lines.  Only documents with either have a row.
+    one word away, has an earlier place by (doc_id, line number); ``links`` counts the
+    different near lines of all the document's lines.  Lines with fewer than
+    ``min_chars`` characters repeat only if equal: an edit makes another word of them.
+    Only documents with either have a row.
     """
     lines = document_lines(docs)
     classes = cut_lineage(line_classes(lines, edits))
-    links = cut_lineage(near_lines(lines, classes, edits, min_chars))
-    ends = links.select("h", "g", F.lit(True).alias("late")).unionAll(links.select("to_h", "to_g", F.lit(False)))
-    near = ends.groupBy("h", "g").agg(F.max("late").alias("late"), F.count("*").alias("links"))
-    copied = classes.where("places > 1").select("h", "g", "first", F.lit(False).alias("late"), F.lit(0).cast("long").alias("links"))
-    known = copied.unionByName(near.withColumn("first", F.lit(None).cast(copied.schema["first"].dataType))) \
-        .groupBy("h", "g").agg(F.max("late").alias("late"), F.max("links").alias("links"), F.max("first").alias("first"))
-    here = F.struct(F.col("doc_id").isNull(), "doc_id", "line_no")
+    pairs, sharing = cut_lineage(near_pairs(classes, edits, min_chars)), cut_lineage(sharing_words(classes))
+    texts = cut_lineage(texts_of(lines, pairs.select("h").union(pairs.select("to_h")).union(sharing.select("h"))))
+    links = near_lines(pairs, texts, edits)
+    ends = links.select("h", "g", F.lit(True).alias("late"), F.lit(1).alias("links")).unionAll(links.select("to_h", "to_g", F.lit(False), F.lit(1)))
+    near = ends.unionAll(word_families(sharing, texts)).withColumn("first", F.lit(None).cast("decimal(38,0)"))
+    copied = classes.where("places > 1").select("h", "g", F.lit(False).alias("late"), F.lit(0).alias("links"), "first")
+    # Written down, so that the join below may split the rows of a very common line.
+    known = cut_lineage(near.unionAll(copied).groupBy("h", "g").agg(
+        F.max("late").alias("late"), F.sum("links").alias("links"), F.max("first").alias("first")))
+    again = F.col("late") | F.coalesce(place(F.col("doc_id"), F.col("line_no")) > F.col("first"), F.lit(False))
     found = lines.select("doc_id", "line_no", "h", "g").join(known, ["h", "g"]).select(
-        "doc_id", "links", F.when(F.col("late") | (here > F.col("first")), F.col("line_no")).alias("line_no"))
+        "doc_id", "links", F.when(again, F.col("line_no")).alias("line_no"))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("repeats"), F.sum("links").alias("links"))
 
 
@@ -218,8 +277,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 10) ->
     Lines without a word, and null texts, stay as they are.  Rows that share a
     doc_id count as one document, rows without one as another.
     """
-    found = repeated_lines(docs, edits, min_chars).where(F.size("repeats") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeats", i)), "\n")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
-    return joined.withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    found = repeated_lines(docs, edits, min_chars).where(F.size("repeats") > 0)
+    # The row goes along as one column, so that its names can't clash with those of ``found``.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeats", i)), "\n")
+    joined = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    return joined.select(*(F.when(F.col("repeats").isNull(), text).otherwise(kept).alias(c) if c == "text" else F.col("row")[c].alias(c)
+                           for c in docs.columns))

@@ -90,15 +90,18 @@ def test_near_lines_match_all_pairs(spark, edits):
     table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     read = line_dedup.document_lines(table)
     name = {(x.h, x.g): x.line for x in read.collect()}
-    got = {frozenset((name[x.h, x.g], name[x.to_h, x.to_g]))
-           for x in line_dedup.near_lines(read, line_dedup.line_classes(read, edits), edits).collect()}
+    pairs = line_dedup.near_pairs(line_dedup.line_classes(read, edits), edits, 10)
+    found = line_dedup.near_lines(pairs, line_dedup.texts_of(read, read), edits).collect()
+    got = {frozenset((name[x.h, x.g], name[x.to_h, x.to_g])) for x in found}
+    assert len(got) == len(found)
     long = [line for line in lines if len(line) >= 10]
     assert got == {frozenset((a, b)) for i, a in enumerate(long) for b in long[:i] if distance(a, b) <= edits}
 
 
 def test_repeated_lines_go_and_rows_stay(spark, docs, nothing):
     table = spark.createDataFrame([(1, "one same line here\nfirst", 7), (2, "one same line here\n\nsecond", 7),
-                                   (3, "one sama line here", 7), (4, None, 7), (5, "", 7)], "doc_id long, text string, h int")
+                                   (3, "one sama line here", 7), (4, None, 7), (5, "", 7)], "doc_id long, text string, h int") \
+        .withColumns({"_id": F.lit(1), "repeats": F.lit(2), "row": F.lit(3), "line": F.lit(4)})
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
     assert got == {1: "one same line here\nfirst", 2: "\nsecond", 3: "", 4: None, 5: ""}
     assert line_dedup.drop_repeated_lines(docs).count() == line_dedup.line_report(docs).count() == docs.count()
@@ -113,6 +116,44 @@ def test_long_lines_with_one_other_word_repeat(spark):
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("text = ''").collect()} == {2, 3}
 
 
+def test_line_links_and_repeats_match_all_pairs(spark):
+    r = random.Random(11)
+    base = [[r.choice("one two three four five sixteen seventy".split()) for _ in range(r.choice([4, 7, 9]))] for _ in range(12)]
+
+    def edited(words):
+        words = list(words)
+        for _ in range(r.choice([0, 1, 1, 2])):
+            words[r.randrange(len(words))] = r.choice(["x", "another", "twos", "", "one two", "fo ur"])
+        return " ".join(words)
+
+    docs = [[edited(r.choice(base)) for _ in range(r.randint(1, 4))] for _ in range(60)]
+    table = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+
+    def near(a, b):
+        x, y = a.split(" "), b.split(" ")
+        long = min(len(a), len(b)) >= 30 and len(x) == len(y) >= 5
+        return a != b and (long and sum(v != w for v, w in zip(x, y)) == 1 or min(len(a), len(b)) >= 10 and distance(a, b) <= 1)
+
+    lines = [(i, j, line) for i, d in enumerate(docs) for j, line in enumerate(d)]
+    first = {}
+    for i, j, line in lines:
+        first.setdefault(line, (i, j))
+    for x in line_dedup.line_report(table).collect():
+        own = [(j, line) for i, j, line in lines if i == x.doc_id]
+        assert x.links == sum(near(line, other) for _, line in own for other in first)
+        assert x.repeats == [j for j, line in own if first[line] < (x.doc_id, j) or any(near(line, o) and first[o] < first[line] for o in first)]
+
+
+def test_families_of_lines_are_not_paired(spark):
+    line = "the committee will meet again on {} to vote"
+    table = spark.createDataFrame([(i, line.format(f"day{i:05}x")) for i in range(3000)], "doc_id long, text string")
+    lines = line_dedup.document_lines(table)
+    wanted = line_dedup.sharing_words(line_dedup.line_classes(lines, 1))
+    got = line_dedup.word_families(wanted, line_dedup.texts_of(lines, lines)).collect()
+    assert len(got) == 3000 and {x.links for x in got} == {2999} and sum(not x.late for x in got) == 1
+    assert line_dedup.near_pairs(line_dedup.line_classes(lines, 1), 1, 10).count() == 0
+
+
 def test_toxic_words_are_learned_and_located(spark, docs, nothing):
     r = random.Random(1)
     rows = [(i, t + (" You grukfoo thing." if i % 4 == 0 else ""), i % 4 == 0) for i, t in enumerate(texts(8, 400))]
