@@ -2,10 +2,12 @@
 
 Every word, pair and triple of the training texts counts, however rare, so the
 model grows with the corpus and is never in one place.  It lies in shards by the
-hash of the context: each holds its contexts with all their successors.  Texts
-are read once, into bundles of numbered words.  A bundle sends each distinct
-n-gram once to the shard of its context, which counts the training texts' ones
-and answers every bundle with the counts it needs to score its texts.
+hash of the context; each is a trie of its contexts and all their successors.
+Texts are read once, into bundles of numbered words.  A bundle sends each distinct
+n-gram once to the shard of its context.  The shard builds its trie from those of
+the training texts, looks up all of them, and answers every bundle with what it
+needs to score its texts: exact counts of single words, quantised probabilities of
+the others.
 """
 
 from __future__ import annotations
@@ -19,22 +21,29 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.llm.ngram_trie import VALUES, WORD_BITS, Trie
 from peakcast.llm.texts import lower_words, utf8
-from peakcast.session import cut_lineage
 
-#: Words of a bundle, unless one text has more.
-TOGETHER = 1_000_000
+#: Words of a bundle, unless one text has more, and bytes of text whose n-grams a shard gets on average.
+TOGETHER, SHARD_BYTES = 500_000, 16 << 20
 #: What each seen n-gram's count gives to the successors not seen after its context.
 DISCOUNT = 0.5
 #: Not words, as they are empty or a space: before and after each text.
 START, END = b"", b" "
-#: An n-gram's count, and its context's count and number of different successors.
-FOUND = np.dtype([("count", "<u8"), ("total", "<u8"), ("after", "<u8")])
 BUNDLE = pa.schema([("bundle", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
                     ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("said", pa.binary())])
-BLOCK = pa.schema([("part", pa.int32()), ("bundle", pa.int64()), ("context", pa.binary()), ("word", pa.binary()), ("count", pa.binary())])
-ANSWER = pa.schema([("bundle", pa.int64()), ("part", pa.int32()), ("found", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64())])
-SCORE = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+BLOCK = pa.schema([("part", pa.int32()), ("bundle", pa.int64()), ("words", pa.binary()), ("uses", pa.binary()),
+                   ("grams", pa.binary()), ("counts", pa.binary())])
+ANSWER = pa.schema([("bundle", pa.int64()), ("part", pa.int32()), ("uses", pa.binary()), ("chances", pa.binary()), ("rests", pa.binary()),
+                    ("tokens", pa.int64()), ("distinct", pa.int64())])
+SCORE = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
+                   ("base_score", pa.float64()), ("score", pa.float64())])
+SPARK = {pa.int32(): "int", pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary",
+         pa.list_(pa.int64()): "array<long>", pa.list_(pa.bool_()): "array<boolean>", pa.list_(pa.int32()): "array<int>"}
+
+
+def ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {SPARK[f.type]}" for f in schema)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -49,6 +58,15 @@ def unpack(data: bytes, kind: np.dtype | str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(columns, np.uint8).reshape(kind.itemsize, size).T).view(kind).reshape(size)
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending numbers as their steps."""
+    return pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, "<u8"), dtype="<u8")
+
+
 def bundles(docs: DataFrame) -> DataFrame:
     """Texts as numbers into the bundle's own list of word hashes, two starts before and an end after each."""
 
@@ -74,86 +92,106 @@ def bundles(docs: DataFrame) -> DataFrame:
                                                        "words": pack(words), "said": pack(np.concatenate(texts))}], BUNDLE)
                     name, held, waiting = name + 1, [], 0
 
-    return docs.mapInArrow(run, "bundle long, doc_ids array<long>, train array<boolean>, sizes array<int>, words binary, said binary")
+    return docs.mapInArrow(run, ddl(BUNDLE))
 
 
 def mixed(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
-    """Hashes of 48 bits, the last one free, of pairs of hashes."""
+    """Hashes of pairs of hashes."""
     x = first * np.uint64(0x9E3779B97F4A7C15) + np.uint64(second)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(32))) >> np.uint64(17) << np.uint64(1)
+    return x ^ (x >> np.uint64(32))
+
 
+def shard_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
-def distinct_grams(words: np.ndarray, said: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A bundle's n-grams as context and word, their order by context, and
-    for each word said the places of its single word, pair and triple.
 
-    A single word is its own context, marked by the last bit.
+class Grams:
+    """A bundle's distinct words and n-grams in the order in which its shards get them.
+
+    ``words`` and ``grams`` ascend within each shard, which ``word_shards`` and
+    ``gram_shards`` tell.  For each word said, ``word_at`` has the place of the word
+    and ``gram_at`` those of the pair and triple that it ends.
     """
-    said, size = said.astype(np.int64), len(words)
-    at = np.flatnonzero(said)  # starts have number 0
-    pairs, pair = np.unique(said[:-1] * size + said[1:], return_inverse=True)
-    triples, triple = np.unique(pair[at - 2] * size + said[at], return_inverse=True)
-    first, second = words[pairs // size], words[pairs % size]
-    context = np.concatenate([mixed(words, 1) | np.uint64(1), mixed(first, 2), mixed(first * np.uint64(3) ^ second, second)[triples // size]])
-    word = np.concatenate([np.zeros(size, "<u4"), second.astype("<u4"), words[triples % size].astype("<u4")])
-    return context, word, np.argsort(context, kind="stable"), np.stack([said[at], size + pair[at - 1], size + len(pairs) + triple])
+
+    def __init__(self, words: np.ndarray, said: np.ndarray, parts: int):
+        said, size = said.astype(np.int64), len(words)
+        at = np.flatnonzero(said)  # starts have number 0
+        pairs, pair = np.unique(said[:-1] * size + said[1:], return_inverse=True)
+        triples, triple = np.unique(pair[at - 2] * size + said[at], return_inverse=True)
+        first, second = words[pairs // size], words[pairs % size]
+        context = np.concatenate([mixed(first, 2), mixed(first * np.uint64(3) ^ second, second)[triples // size]])
+        last = np.concatenate([second, words[triples % size]]) & np.uint64((1 << WORD_BITS) - 1)
+        self.words, self.word_shards, self.word_at = self.ordered(words, shard_of(words, parts), said[at])
+        self.grams, self.gram_shards, self.gram_at = self.ordered(
+            context << np.uint64(WORD_BITS) | last, shard_of(context, parts), np.stack([pair[at - 1], len(pairs) + triple]))
+
+    @staticmethod
+    def ordered(keys: np.ndarray, shards: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.lexsort((keys, shards))
+        now = np.empty(len(order), np.int64)
+        now[order] = np.arange(len(order))
+        return keys[order], shards[order], now[places]
 
 
 def gram_blocks(read: DataFrame, parts: int) -> DataFrame:
-    """Each bundle's distinct n-grams and their counts in its training texts, by shard."""
+    """Each bundle's distinct n-grams and their counts in its training texts, by shard; all shards get a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            context, word, order, places = distinct_grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"))
+        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            own = Grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"), parts)
             learned = np.repeat(np.array(row["train"], bool), row["sizes"])
-            count = np.bincount(places[:, learned].ravel(), minlength=len(context)).astype("<u4")
-            context, word, count = context[order], word[order], count[order]
-            cuts = np.searchsorted(context * np.uint64(parts) >> np.uint64(48), np.arange(parts + 1, dtype=np.uint64))
-            yield pa.RecordBatch.from_pylist([{"part": i, "bundle": row["bundle"], "context": pack(context[a:b]), "word": pack(word[a:b]),
-                                               "count": pack(count[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b], BLOCK)
-
-    return read.select("bundle", "train", "sizes", "words", "said").mapInArrow(run, "part int, bundle long, context binary, word binary, count binary")
-
-
-def count_shard(table: pa.Table) -> pa.Table:
-    """Counts over all bundles of the n-grams that met here, for each bundle in the order it sent them."""
-    column = lambda name, kind: [unpack(b, kind) for b in table.column(name).to_pylist()]
-    blocks = column("context", "<u8")
-    context, word, count = np.concatenate(blocks), np.concatenate(column("word", "<u4")), np.concatenate(column("count", "<u4"))
-    order = np.lexsort((word, context))
-    context, word = context[order], word[order]
-    opens = np.concatenate([[True], context[1:] != context[:-1]])
-    begins = np.flatnonzero(opens | np.concatenate([[True], word[1:] != word[:-1]]))
-    counts = np.add.reduceat(count[order].astype(np.int64), begins)
-    holder = np.cumsum(opens[begins]) - 1
-    total, after = (np.bincount(holder, x).astype(np.int64) for x in (counts, counts > 0))
-    grams = np.empty(len(begins), FOUND)
-    grams["count"], grams["total"], grams["after"] = counts, total[holder], after[holder]
-    found = np.empty(len(order), FOUND)
-    found[order] = np.repeat(grams, np.diff(np.append(begins, len(order))))
-    single = counts[(context[begins] & np.uint64(1)).astype(bool)]
-    cuts, others = np.cumsum([0, *map(len, blocks)]), [0] * (len(blocks) - 1)
-    return pa.table([table.column("bundle"), table.column("part"), pa.array([pack(found[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([int(single.sum()), *others]), pa.array([int((single > 0).sum()), *others])], schema=ANSWER)
-
-
-def score_bundle(bundle: pa.Table, answers: pa.Table, mass: int) -> pa.Table:
-    """Scores of a bundle's texts, from what the shards found; ``mass`` divides single words' counts."""
-    row = bundle.to_pylist()[0]
-    context, _, order, places = distinct_grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"))
-    found = np.empty(len(context), FOUND)
-    found[order] = np.concatenate([unpack(b, FOUND) for b in answers.sort_by("part").column("found").to_pylist()])
+            uses = np.bincount(own.word_at[learned], minlength=len(own.words)).astype("<u4")
+            counts = np.bincount(own.gram_at[:, learned].ravel(), minlength=len(own.grams)).astype("<u4")
+            every = np.arange(parts + 1, dtype=np.uint64)
+            words, grams = (np.searchsorted(shards, every) for shards in (own.word_shards, own.gram_shards))
+            for i in range(parts):
+                a, b, c, d = words[i], words[i + 1], grams[i], grams[i + 1]
+                yield pa.RecordBatch.from_pylist([{"part": i, "bundle": row["bundle"], "words": pack_sorted(own.words[a:b]), "uses": pack(uses[a:b]),
+                                                   "grams": pack_sorted(own.grams[c:d]), "counts": pack(counts[c:d])}], BLOCK)
+
+    return read.select("bundle", "train", "sizes", "words", "said").mapInArrow(run, ddl(BLOCK))
+
+
+def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys that were counted at all, ascending, and the sums of their counts."""
+    key, count = (np.concatenate([part[c > 0] for part, c in zip(parts, counts)]) for parts in (keys, counts))
+    order = np.argsort(key)
+    key = key[order]
+    begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    return key[begins], np.add.reduceat(count[order].astype(np.int64), begins) if len(begins) else np.zeros(0, np.int64)
+
+
+def answer_blocks(table: pa.Table) -> pa.Table:
+    """A shard's answers to each bundle, in the order in which the bundle sent its n-grams."""
+    column = lambda name: table.column(name).to_pylist()
+    words, grams = ([unpack_sorted(b) for b in column(name)] for name in ("words", "grams"))
+    known, uses = add_up(words, [unpack(b, "<u4") for b in column("uses")])
+    trie = Trie(*add_up(grams, [unpack(b, "<u4") for b in column("counts")]), DISCOUNT)
+    known, uses = np.append(known, ~np.uint64(0)), np.append(uses, 0)
+    rows = []
+    for bundle, part, its_words, its_grams in zip(column("bundle"), column("part"), words, grams):
+        at = np.searchsorted(known, its_words)
+        chances, rests = trie.look_up(its_grams)
+        rows.append({"bundle": bundle, "part": part, "uses": pack(np.where(known[at] == its_words, uses[at], 0)), "chances": pack(chances),
+                     "rests": pack(rests), "tokens": int(uses.sum()), "distinct": len(uses) - 1})
+    return pa.Table.from_pylist(rows, ANSWER)
+
+
+def score_bundle(bundle: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
+    """Scores of a bundle's texts, from what the shards found."""
+    row, answers = bundle.to_pylist()[0], answers.sort_by("part")
+    own = Grams(unpack(row["words"], "<u8"), unpack(row["said"], "<u4"), parts)
+    found = lambda name, kind: np.concatenate([unpack(b, kind) for b in answers.column(name).to_pylist()])
+    total, distinct = (sum(answers.column(name).to_pylist()) for name in ("tokens", "distinct"))
     texts = np.repeat(np.arange(len(row["sizes"])), row["sizes"])
     sums = lambda values: np.bincount(texts, values, len(row["sizes"]))
-    single = found["count"][places[0]]
-    chance = base = (single + 1.0) / mass
-    for place in places[1:]:
-        count, total, after = (found[k][place].astype(float) for k in FOUND.names)
-        longer = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * after * chance) / np.maximum(total, 1)
-        chance = np.where(total > 0, longer, chance)
-    return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(sums(single > 0).astype(np.int64)),
-                     pa.array(sums(np.log10(base))), pa.array(sums(np.log10(chance)))], schema=SCORE)
+    uses = found("uses", "<i8")[own.word_at]
+    chance = base = (uses + 1.0) / (total + distinct + 1)
+    for own_part, rest in zip(VALUES[found("chances", "u1")][own.gram_at], VALUES[found("rests", "u1")][own.gram_at]):
+        chance = own_part + rest * chance
+    return pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(sums(uses > 0).astype(np.int64)),
+                     pa.array([total] * len(row["sizes"]), pa.int64()), pa.array(sums(np.log10(base))), pa.array(sums(np.log10(chance)))], schema=SCORE)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -164,12 +202,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` uses single words only.  Null and empty texts are one end.
     Rows that share a doc_id, or have none, are scored one by one.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    read = cut_lineage(bundles(docs.select("doc_id", "text", (~held_out).alias("train"))))
-    answers = cut_lineage(gram_blocks(read, parts).groupBy("part").applyInArrow(
-        count_shard, "bundle long, part int, found binary, tokens long, distinct long"))
-    total, distinct = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
-    mass = total + distinct + 1
-    scored = read.groupBy("bundle").cogroup(answers.select("bundle", "part", "found").groupBy("bundle")).applyInArrow(
-        lambda bundle, found: score_bundle(bundle, found, mass), "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // SHARD_BYTES
+    # Dealt by bundle, so that scoring finds the bundles where they were sent.
+    read = bundles(docs.select("doc_id", "text", (~held_out).alias("train"))).repartition("bundle")
+    answers = gram_blocks(read, parts).groupBy("part").applyInArrow(answer_blocks, ddl(ANSWER))
+    return read.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(
+        lambda bundle, found: score_bundle(bundle, found, parts), ddl(SCORE))

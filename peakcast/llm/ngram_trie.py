@@ -1,158 +1,102 @@
 """A compact n-gram trie: Elias-Fano levels with quantised probabilities.
 
-Level n holds, for every context of n - 1 words, its successors in order.  The
-context's place among its parent's successors numbers it, pointers say where its
-own successors begin, and both sequences only grow, so each is kept as low bits
-and a bitmap of high parts.  All arrays lie in one memory-mapped file.
+The upper level holds contexts, the lower one their successors.  Pointers say
+where a context's successors begin, so a word is looked for only among those of
+its context.  Contexts and pointers never decrease and are kept as low bits and a
+bitmap of high parts; probabilities take one byte each.
 """
 
 from __future__ import annotations
 
-import io
-import mmap
-import tempfile
-
 import numpy as np
 
-LEVELS = 256
+#: Low bits of a gram that tell its last word; the others tell its context.
+WORD_BITS = 22
+#: Codes per power of ten: neighbouring probabilities are a tenth apart.
+STEPS = 24
+#: The probability of each code; code 0 stands for zero.
+VALUES = np.append(0.0, 10.0 ** (-np.arange(255) / STEPS))
 
 
-class EliasFano:
-    """A non-decreasing sequence; ``at`` reads many places at once."""
+def quantise(values: np.ndarray) -> np.ndarray:
+    """One-byte codes of probabilities, rounded down so that sums never exceed one.
+
+    The last code stands for all smaller values but zero.
+    """
+    codes = 1 + np.ceil(-STEPS * np.log10(np.maximum(values, 1e-300)) - 1e-9)
+    return np.where(values > 0, np.clip(codes, 1, 255), 0).astype(np.uint8)
+
+
+def find_between(values: np.ndarray, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each of ``wanted`` its place in the ascending ``values[first:end]``, or -1."""
+    low, high = first.astype(np.int64), end.astype(np.int64)
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) >> 1
+        less = values[middle] < wanted[open_]
+        low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    inside = low < end
+    inside[inside] = values[low[inside]] == wanted[inside]
+    return np.where(inside, low, -1)
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, rank: np.ndarray, bits: int):
-        self.low, self.high, self.rank, self.bits = low, high, rank, bits
 
-    @classmethod
-    def pack(cls, values: np.ndarray) -> dict[str, np.ndarray]:
+class EliasFano:
+    """A non-decreasing sequence of whole numbers."""
+
+    def __init__(self, values: np.ndarray):
         top = int(values[-1]) + 1 if len(values) else 1
-        bits = min(32, max(0, (top // max(1, len(values))).bit_length() - 1))
-        low = (values & ((1 << bits) - 1)).astype("u1" if bits <= 8 else "u2" if bits <= 16 else "u4")
-        places = (values >> bits) + np.arange(len(values))
-        flags = np.zeros((int(places[-1]) // 64 + 1) * 64 if len(values) else 64, np.uint8)
-        flags[places] = 1
-        high = np.packbits(flags, bitorder="little").view("<u8")
-        rank = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)]).astype("<u4")
-        return {"low": low, "high": high, "rank": rank, "bits": np.array([bits])}
-
-    def at(self, index: np.ndarray) -> np.ndarray:
-        """Values at ``index``: the bitmap's one of that number, less the ones before it."""
-        word = np.searchsorted(self.rank, index, side="right") - 1
-        left, bits = index - self.rank[word].astype(np.int64), self.high[word]
-        place = np.zeros(len(index), np.int64)
-        for half in (32, 16, 8, 4, 2, 1):
-            ones = np.bitwise_count(bits & np.uint64((1 << half) - 1)).astype(np.int64)
-            above = left >= ones
-            left, place = np.where(above, left - ones, left), np.where(above, place + half, place)
-            bits = np.where(above, bits >> np.uint64(half), bits)
-        return ((word * 64 + place - index) << self.bits) | self.low[index].astype(np.int64)
-
-
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of one byte and the value of each code, the mean of an equal share of the values."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(1)
-    order = np.argsort(values, kind="stable")
-    codes = np.zeros(len(values), np.uint8)
-    codes[order] = np.arange(len(values)) * min(LEVELS, len(values)) // len(values)
-    return codes, np.bincount(codes, values) / np.bincount(codes)
-
-
-def build(symbols: int, grams: list[tuple[np.ndarray, np.ndarray]], discount: float = 0.5) -> bytes:
-    """The file of a model over ``symbols`` words from the counts of each order.
-
-    ``grams[n - 1]`` has the codes (base ``symbols``, first word most significant)
-    and counts of n-grams.  Probabilities are interpolated with absolute
-    discounting; what rare n-grams left out had of a context's mass goes to the
-    next shorter context, so every context's probabilities sum to one.
-    """
-    count = np.zeros(symbols)
-    count[grams[0][0]] = grams[0][1]
-    prob = (count + 1) / (count.sum() + symbols)
-    arrays: dict[str, np.ndarray] = {"prob0": np.log10(prob)}
-    codes, totals = np.arange(symbols), count
-    for n, (found, counts) in enumerate(grams[1:], 1):
-        order = np.argsort(found)
-        found, counts = found[order], counts[order].astype(float)
-        parent = np.searchsorted(codes, found // symbols)
-        has = (parent < len(codes)) & (codes[np.minimum(parent, len(codes) - 1)] == found // symbols)
-        found, counts, parent = found[has], counts[has], parent[has]
-        total = np.maximum(np.bincount(parent, counts, len(codes)), totals)
-        share = np.maximum(counts - discount, 0) / total[parent]
-        rest = np.clip(1 - np.bincount(parent, share, len(codes)), 1e-9, 1)
-        # The same successor after the context without its first word.
-        shorter = found % symbols ** n
-        below = prob[shorter] if n == 1 else shorter_prob(codes, value, shorter, symbols, back, prob)
-        value = share + rest[parent] * below
-        back = rest
-        arrays[f"back{n}"], arrays[f"backs{n}"] = quantise(np.log10(rest))
-        arrays[f"code{n}"], arrays[f"prob{n}"] = quantise(np.log10(value))
-        for name, part in (("next", EliasFano.pack(parent * symbols + found % symbols)),
-                           ("begin", EliasFano.pack(np.searchsorted(parent, np.arange(len(codes) + 1))))):
-            arrays.update({f"{name}{n}.{k}": v for k, v in part.items()})
-        codes, totals = found, counts
-    file = io.BytesIO()
-    np.savez(file, **arrays)
-    return file.getvalue()
-
-
-def shorter_prob(codes: np.ndarray, prob: np.ndarray, wanted: np.ndarray, symbols: int,
-                back: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-    """Bigram probabilities of ``wanted`` codes, by way of the single word where unseen."""
-    if not len(wanted):
-        return np.zeros(0)
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    seen = codes[at] == wanted
-    return np.where(seen, prob[at], back[wanted // symbols] * unigram[wanted % symbols])
+        self.bits, self.size = max(0, (top // max(1, len(values))).bit_length() - 1), len(values)
+        self.low = (values & np.uint64((1 << self.bits) - 1)).astype(np.min_scalar_type((1 << self.bits) - 1))
+        high = (values >> np.uint64(self.bits)).astype(np.int64)
+        flags = np.zeros((int(high[-1]) if len(values) else 0) + len(values) + 1, np.uint8)
+        flags[high + np.arange(len(values))] = 1
+        self.high, self.flags = np.packbits(flags), len(flags)
+
+    def values(self) -> np.ndarray:
+        high = np.flatnonzero(np.unpackbits(self.high, count=self.flags)) - np.arange(self.size)
+        return (high.astype(np.uint64) << np.uint64(self.bits)) | self.low
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each of ``wanted``, or -1: only values with its high part are looked at."""
+        ends = np.flatnonzero(np.unpackbits(self.high, count=self.flags) == 0)
+        ends = np.append(0, ends - np.arange(len(ends)))
+        high = np.minimum(wanted >> np.uint64(self.bits), np.uint64(len(ends) - 1)).astype(np.int64)
+        last = np.minimum(high + 1, len(ends) - 1)
+        return find_between(self.low, ends[high], ends[last], wanted & np.uint64((1 << self.bits) - 1))
 
 
 class Trie:
-    """Reads the levels of a model file through a memory map."""
-
-    def __init__(self, model: bytes, symbols: int):
-        self.symbols = symbols
-        with tempfile.TemporaryFile() as file:  # has no name, so nothing stays behind
-            held = {}
-            with np.load(io.BytesIO(model)) as arrays:
-                for name in arrays.files:
-                    array = arrays[name]
-                    file.write(b"\0" * (-file.tell() % 8))
-                    held[name] = (file.tell(), array.dtype, len(array))
-                    file.write(array.tobytes())
-            file.write(b"\0")
-            file.flush()
-            view = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self.arrays = {k: np.frombuffer(view, t, n, at) for k, (at, t, n) in held.items()}
-        self.order = 1 + sum(k.startswith("code") for k in held)
-        part = lambda k: EliasFano(*(self.arrays[f"{k}.{x}"] for x in ("low", "high", "rank")), int(self.arrays[f"{k}.bits"][0]))
-        self.next = [None] + [part(f"next{n}") for n in range(1, self.order)]
-        self.begin = [None] + [part(f"begin{n}") for n in range(1, self.order)]
-
-    def find(self, n: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Place of ``word`` among the successors of ``context`` on level n, or -1."""
+    """Answers for n-grams of any order from the counts of those that were seen.
+
+    ``grams`` are distinct and ascending: a context's hash above, the last word's
+    in the lowest ``WORD_BITS`` bits.  ``discount`` is taken from every count and
+    goes to the words not seen after the context.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: float):
+        contexts = grams >> np.uint64(WORD_BITS)
+        begins = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[:len(grams)])
+        after = np.diff(np.append(begins, len(grams)))
+        total = np.add.reduceat(counts, begins) if len(begins) else counts
+        self.contexts = EliasFano(contexts[begins])
+        self.begins = EliasFano(np.append(begins, len(grams)).astype(np.uint64))
+        self.words = (grams & np.uint64((1 << WORD_BITS) - 1)).astype(np.uint32)
+        self.chances = quantise(np.maximum(counts - discount, 0) / np.repeat(total, after))
+        self.rests = quantise(discount * after / np.maximum(total, 1))
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of each gram's own probability and of the weight of its shorter context.
+
+        A word not seen after the context has probability zero; a context never
+        seen leaves all weight to the shorter one.
+        """
+        context = self.contexts.find(grams >> np.uint64(WORD_BITS))
         known = np.flatnonzero(context >= 0)
-        result = np.full(len(word), -1)
-        if not len(known) or not len(self.next[n].low):
-            return result
-        context = context[known]
-        wanted = context * self.symbols + word[known]
-        low, high = self.begin[n].at(context), self.begin[n].at(context + 1)
-        end = high.copy()
-        while (low < high).any():
-            middle = (low + high) // 2
-            less = (self.next[n].at(np.minimum(middle, len(self.next[n].low) - 1)) < wanted) & (low < high)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(high, middle))
-        inside = low < end
-        inside[inside] = self.next[n].at(low[inside]) == wanted[inside]
-        result[known[inside]] = low[inside]
-        return result
-
-    def log_prob(self, first: np.ndarray, second: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of ``word`` after two others."""
-        a = self.arrays
-        pair, after = self.find(1, first, second), self.find(1, second, word)
-        triple = self.find(2, pair, word)
-        single = a["backs1"][a["back1"][second]] + a["prob0"][word]
-        two = np.where(after >= 0, a["prob1"][a["code1"][np.maximum(after, 0)]] if len(a["code1"]) else 0.0, single)
-        drop = np.where(pair >= 0, a["backs2"][a["back2"][np.maximum(pair, 0)]] if len(a["back2"]) else 0.0, 0.0)
-        return np.where(triple >= 0, a["prob2"][a["code2"][np.maximum(triple, 0)]] if len(a["code2"]) else 0.0, drop + two)
+        chance, rest = np.zeros(len(grams), np.uint8), quantise(np.ones(len(grams)))
+        begins = self.begins.values()
+        word = (grams[known] & np.uint64((1 << WORD_BITS) - 1)).astype(np.uint32)
+        place = find_between(self.words, begins[context[known]], begins[context[known] + 1], word)
+        rest[known] = self.rests[context[known]]
+        chance[known[place >= 0]] = self.chances[place[place >= 0]]
+        return chance, rest

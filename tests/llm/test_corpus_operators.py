@@ -276,7 +276,9 @@ def test_language_model_knows_rare_words_in_context(spark):
 
     for i, text in rows[-6:]:
         said = [None, None, *text.split(), "."]
-        assert got[i].score == pytest.approx(sum(np.log10(chance(tuple(said[j - 2:j + 1]))) for j in range(2, len(said))))
+        exact = sum(np.log10(chance(tuple(said[j - 2:j + 1]))) for j in range(2, len(said)))
+        # Each of the quantised probabilities is rounded down by at most a tenth.
+        assert exact - len(said) * 2 / ngram_trie.STEPS <= got[i].score <= exact + 1e-6
 
 
 def by_context(grams):
@@ -286,14 +288,26 @@ def by_context(grams):
     return found
 
 
-def test_trie_probabilities_sum_to_one():
+def test_trie_answers_like_a_dictionary():
     r = np.random.default_rng(1)
-    said, size = r.integers(0, 6, 4000), 6
-    grams = [np.unique(c, return_counts=True) for c in (said, said[:-1] * size + said[1:], (said[:-2] * size + said[1:-1]) * size + said[2:])]
-    trie = ngram_trie.Trie(ngram_trie.build(size, grams), size)
-    every = np.arange(size ** 3)
-    sums = (10 ** trie.log_prob(every // 36, every // 6 % 6, every % 6)).reshape(-1, size).sum(axis=1)
-    assert np.abs(sums - 1).max() < 0.02
+    contexts, words = r.integers(0, 1 << 42, 500), r.integers(0, 1 << ngram_trie.WORD_BITS, 3000)
+    pick = np.minimum(r.geometric(0.05, 9000), 499)
+    said = contexts[pick] << ngram_trie.WORD_BITS | words[r.integers(0, 6 * pick + 1)]
+    grams, counts = np.unique(said.astype(np.uint64), return_counts=True)
+    trie = ngram_trie.Trie(grams, counts, 0.5)
+    assert (trie.contexts.values() == np.unique(grams >> np.uint64(ngram_trie.WORD_BITS))).all()
+    seen, total, after = dict(zip(grams.tolist(), counts.tolist())), Counter(), Counter()
+    for gram, n in seen.items():
+        total[gram >> ngram_trie.WORD_BITS] += n
+        after[gram >> ngram_trie.WORD_BITS] += 1
+    asked = np.sort(np.concatenate([grams, grams ^ np.uint64(1), grams ^ np.uint64(1 << 40), np.array([0, (1 << 64) - 1], np.uint64)]))
+    chances, rests = (ngram_trie.VALUES[codes] for codes in trie.look_up(asked))
+    for gram, chance, rest in zip(asked.tolist(), chances, rests):
+        context = gram >> ngram_trie.WORD_BITS
+        want = (max(seen.get(gram, 0) - 0.5, 0) / total[context], 0.5 * after[context] / total[context]) if context in total else (0, 1)
+        assert all(x / 1.101 <= y <= x * 1.000001 for x, y in zip(want, (chance, rest)))
+    empty = ngram_trie.Trie(grams[:0], counts[:0], 0.5).look_up(asked)
+    assert (ngram_trie.VALUES[empty[0]] == 0).all() and (ngram_trie.VALUES[empty[1]] == 1).all()
 
 
 def test_main_text_without_and_with_marks(spark):
