@@ -150,7 +150,8 @@ def gram_blocks(read: DataFrame, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{"part": i, "bundle": row["bundle"], "words": pack_sorted(own.words[a:b]), "uses": pack(uses[a:b]),
                                                    "grams": pack_sorted(own.grams[c:d]), "counts": pack(counts[c:d])}], BLOCK)
 
-    return read.select("bundle", "train", "sizes", "words", "said").mapInArrow(run, ddl(BLOCK))
+    # All columns go in, needed or not: only then do both readers of ``read`` share one shuffle.
+    return read.mapInArrow(run, ddl(BLOCK))
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -151,7 +151,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it has copies; columns stay."""
-    copies = mix_sources(docs, share).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """The mix itself: every row of ``docs`` as often as it has copies; columns stay.
+
+    Rows that share a doc_id, or have none, are all taken as often as the one of
+    them with the most copies.  Null and empty texts add no words and stay.
+    """
+    copies = mix_sources(docs, share).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # The row goes along as one column, so that its names can't clash with those of ``copies``.
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    taken = joined.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+    return taken.select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -187,5 +187,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Da
     does a document without an id.
     """
     found = near_duplicates(docs, shingle, distance)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -196,7 +196,10 @@ def offending_sentences(docs: DataFrame, weights: np.ndarray, threshold: float =
 
 
 def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more; columns stay."""
+    """``docs`` without the rows that score ``threshold`` or more; columns stay.
+
+    Null and empty texts score zero and stay; equal texts all stay or all go.
+    """
     known = WordScores(weights)
     schema = docs.schema
     text = schema.names.index("text")
