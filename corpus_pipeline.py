@@ -2,6 +2,12 @@
 
 ``run`` writes every stage's result as Parquet under the output root and reads
 it again, so a lost executor costs one stage at most.
+
+All stages but the last keep the columns of ``documents``, whatever they are called.
+Documents with null or empty texts pass through: they are never toxic, have no
+lines and add no words, though near-duplicate removal keeps one of them, as of any
+group of equal texts.  Rows that share a doc_id are judged as one document when
+lines and copies are counted, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
