@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.ngram_trie import VALUES, WORD_BITS, Trie
+from peakcast.llm.ngram_trie import CONTEXT_BITS, VALUES, WORD_BITS, Trie
 from peakcast.llm.texts import lower_words, utf8
 
 #: Words of a bundle, unless one text has more, and bytes of text whose n-grams a shard gets on average.
@@ -46,6 +46,11 @@ def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {SPARK[f.type]}" for f in schema)
 
 
+def word_hash(word: bytes) -> int:
+    """56 bits: one less byte for each word that is sent, and still hardly two alike among billions."""
+    return xxhash.xxh64_intdigest(word) >> 8
+
+
 def pack(values: np.ndarray) -> bytes:
     """The array compressed, first bytes of all values first: sorted and small values take little room."""
     columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
@@ -86,7 +91,7 @@ def bundles(docs: DataFrame) -> DataFrame:
                 held.append((doc_id, train, len(said) - 2, np.array(said, "<u4")))
                 waiting += len(said)
                 if waiting >= TOGETHER or i == last:
-                    words = np.fromiter(map(xxhash.xxh64_intdigest, ids), "<u8", len(ids))
+                    words = np.fromiter(map(word_hash, ids), "<u8", len(ids))
                     doc_ids, trains, sizes, texts = zip(*held)
                     yield pa.RecordBatch.from_pylist([{"bundle": name, "doc_ids": doc_ids, "train": trains, "sizes": sizes,
                                                        "words": pack(words), "said": pack(np.concatenate(texts))}], BUNDLE)
@@ -102,8 +107,9 @@ def mixed(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shard_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+def shard_of(hashes: np.ndarray, parts: int, bits: int) -> np.ndarray:
+    """Equal shares of all hashes below 2**``bits``, in ascending order."""
+    return (hashes >> np.uint64(bits - 28)) * np.uint64(parts) >> np.uint64(28)
 
 
 class Grams:
@@ -122,9 +128,9 @@ class Grams:
         first, second = words[pairs // size], words[pairs % size]
         context = np.concatenate([mixed(first, 2), mixed(first * np.uint64(3) ^ second, second)[triples // size]])
         last = np.concatenate([second, words[triples % size]]) & np.uint64((1 << WORD_BITS) - 1)
-        self.words, self.word_shards, self.word_at = self.ordered(words, shard_of(words, parts), said[at])
+        self.words, self.word_shards, self.word_at = self.ordered(words, shard_of(words, parts, 56), said[at])
         self.grams, self.gram_shards, self.gram_at = self.ordered(
-            context << np.uint64(WORD_BITS) | last, shard_of(context, parts), np.stack([pair[at - 1], len(pairs) + triple]))
+            (context & np.uint64((1 << CONTEXT_BITS) - 1)) << np.uint64(WORD_BITS) | last, shard_of(context, parts, 64), np.stack([pair[at - 1], len(pairs) + triple]))
 
     @staticmethod
     def ordered(keys: np.ndarray, shards: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,10 +8,12 @@ bitmap of high parts; probabilities take one byte each.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-#: Low bits of a gram that tell its last word; the others tell its context.
-WORD_BITS = 22
+#: Bits of a gram that tell its context, above those that tell its last word.
+CONTEXT_BITS, WORD_BITS = 34, 20
 #: Codes per power of ten: neighbouring probabilities are a tenth apart.
 STEPS = 24
 #: The probability of each code; code 0 stands for zero.
@@ -53,17 +55,21 @@ class EliasFano:
         flags[high + np.arange(len(values))] = 1
         self.high, self.flags = np.packbits(flags), len(flags)
 
+    @cached_property
+    def ends(self) -> np.ndarray:
+        """How many values have a high part below 0, 1, 2 and so on."""
+        zeros = np.flatnonzero(np.unpackbits(self.high, count=self.flags) == 0)
+        return np.append(0, zeros - np.arange(len(zeros)))
+
     def values(self) -> np.ndarray:
         high = np.flatnonzero(np.unpackbits(self.high, count=self.flags)) - np.arange(self.size)
         return (high.astype(np.uint64) << np.uint64(self.bits)) | self.low
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each of ``wanted``, or -1: only values with its high part are looked at."""
-        ends = np.flatnonzero(np.unpackbits(self.high, count=self.flags) == 0)
-        ends = np.append(0, ends - np.arange(len(ends)))
-        high = np.minimum(wanted >> np.uint64(self.bits), np.uint64(len(ends) - 1)).astype(np.int64)
-        last = np.minimum(high + 1, len(ends) - 1)
-        return find_between(self.low, ends[high], ends[last], wanted & np.uint64((1 << self.bits) - 1))
+        high = np.minimum(wanted >> np.uint64(self.bits), np.uint64(len(self.ends) - 1)).astype(np.int64)
+        last = np.minimum(high + 1, len(self.ends) - 1)
+        return find_between(self.low, self.ends[high], self.ends[last], wanted & np.uint64((1 << self.bits) - 1))
 
 
 class Trie:
@@ -85,6 +91,10 @@ class Trie:
         self.chances = quantise(np.maximum(counts - discount, 0) / np.repeat(total, after))
         self.rests = quantise(discount * after / np.maximum(total, 1))
 
+    @cached_property
+    def pointers(self) -> np.ndarray:
+        return self.begins.values().astype(np.int64)
+
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each gram's own probability and of the weight of its shorter context.
 
@@ -94,9 +104,8 @@ class Trie:
         context = self.contexts.find(grams >> np.uint64(WORD_BITS))
         known = np.flatnonzero(context >= 0)
         chance, rest = np.zeros(len(grams), np.uint8), quantise(np.ones(len(grams)))
-        begins = self.begins.values()
         word = (grams[known] & np.uint64((1 << WORD_BITS) - 1)).astype(np.uint32)
-        place = find_between(self.words, begins[context[known]], begins[context[known] + 1], word)
+        place = find_between(self.words, self.pointers[context[known]], self.pointers[context[known] + 1], word)
         rest[known] = self.rests[context[known]]
         chance[known[place >= 0]] = self.chances[place[place >= 0]]
         return chance, rest

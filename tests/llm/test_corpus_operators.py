@@ -290,7 +290,7 @@ def by_context(grams):
 
 def test_trie_answers_like_a_dictionary():
     r = np.random.default_rng(1)
-    contexts, words = r.integers(0, 1 << 42, 500), r.integers(0, 1 << ngram_trie.WORD_BITS, 3000)
+    contexts, words = r.integers(0, 1 << ngram_trie.CONTEXT_BITS, 500), r.integers(0, 1 << ngram_trie.WORD_BITS, 3000)
     pick = np.minimum(r.geometric(0.05, 9000), 499)
     said = contexts[pick] << ngram_trie.WORD_BITS | words[r.integers(0, 6 * pick + 1)]
     grams, counts = np.unique(said.astype(np.uint64), return_counts=True)
@@ -300,7 +300,7 @@ def test_trie_answers_like_a_dictionary():
     for gram, n in seen.items():
         total[gram >> ngram_trie.WORD_BITS] += n
         after[gram >> ngram_trie.WORD_BITS] += 1
-    asked = np.sort(np.concatenate([grams, grams ^ np.uint64(1), grams ^ np.uint64(1 << 40), np.array([0, (1 << 64) - 1], np.uint64)]))
+    asked = np.sort(np.concatenate([grams, grams ^ np.uint64(1), grams ^ np.uint64(1 << 40), np.array([0, (1 << 54) - 1], np.uint64)]))
     chances, rests = (ngram_trie.VALUES[codes] for codes in trie.look_up(asked))
     for gram, chance, rest in zip(asked.tolist(), chances, rests):
         context = gram >> ngram_trie.WORD_BITS
