@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.operators.cells import invalid_demand
 from peakcast.plans import demand_reports as dr
+from peakcast.plans import peak_reviews as pr
 from peakcast.plans import watch_reports as wt
 from peakcast.plans import weather_reports as wr
 from peakcast.plans import forecast_feeds as ff
@@ -444,6 +445,22 @@ def hourly_peak_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
+def demand_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each area hour has had, written to ``demand_versions``, so that reports can be repeated as of any time."""
+    versions = dr.demand_version_history(_demand(spark, tables_dir))
+    return spark.read.schema(versions.schema).parquet(sinks.write_table(versions, output_path(spark, "demand_versions")))
+
+
+def peak_call_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the peak days that past demand forecasts pointed to came true, by lead day."""
+    return pr.peak_call_review(_demand(spark, tables_dir), _forecast_rows(spark, tables_dir))
+
+
+def next_year_peak_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether classifiers of earlier years would have picked out each year's peak days."""
+    return pr.next_year_peak_test(daily_training_table(spark, tables_dir), cl.DAILY_PARAMS)
+
+
 def peak_day_restatement(spark: SparkSession, tables_dir: str,
                          known_by: dt.datetime = dt.datetime(2019, 1, 15)) -> DataFrame:
     """How rows loaded from ``known_by`` on changed each area's yearly peak days."""

@@ -496,3 +496,26 @@ SELECT c.area_id, c.ts, 'midnight',
        CASE WHEN t.area_id IS NOT NULL AND hour(c.ts) IN (0, 21, 22, 23) THEN 1 ELSE 0 END
 FROM cells c LEFT JOIN ctop t ON c.area_id = t.area_id AND c.ts::DATE = t.cday
 """
+
+
+def demand_version_history(demand: DataFrame) -> DataFrame:
+    """Every value that an area hour's demand has had, and when it was current.
+
+    The latest load counts; of rows loaded at once, the greatest demand.  Loading
+    the same value again begins no version.  The last version has no end.
+    """
+    loads = valid_demand(demand).groupBy("area_id", "date", "hour", "loaded_at").agg(F.max("demand").alias("demand"))
+    by_time = Window.partitionBy("area_id", "date", "hour").orderBy("loaded_at")
+    changes = loads.withColumn("before", F.lag("demand").over(by_time)).where("before is null or before <> demand")
+    return changes.select("area_id", "date", "hour", F.row_number().over(by_time).alias("version"), "demand",
+                          F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_time).alias("valid_to"))
+
+
+DEMAND_VERSION_HISTORY_SQL = """
+WITH loads AS (SELECT area_id, date, hour, loaded_at, max(demand) AS demand FROM demand_hourly
+               WHERE hour BETWEEN 1 AND 24 AND demand >= 0 GROUP BY ALL),
+changes AS (SELECT * FROM loads WINDOW w AS (PARTITION BY area_id, date, hour ORDER BY loaded_at)
+            QUALIFY lag(demand) OVER w IS DISTINCT FROM demand)
+SELECT area_id, date, hour, (row_number() OVER w)::INT AS version, demand, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY area_id, date, hour ORDER BY loaded_at)
+"""
