@@ -82,11 +82,16 @@ def test_hourly_validation_laws(spark, sf_small):
     assert rep.auc.dropna().mean() > 0.5
 
 
-def test_learned_mean_roc_and_hourly_importance(spark, sf_small):
-    curve = jobs.daily_validation_roc(spark, sf_small).toPandas().sort_values("i")
+@pytest.mark.parametrize("job", [jobs.daily_validation_roc, jobs.hourly_validation_roc])
+def test_learned_mean_roc(spark, sf_small, job):
+    curve = job(spark, sf_small).toPandas().sort_values("i")
     assert list(curve.i) == list(range(100))
     assert curve.mean_tpr.iloc[0] == 0 and curve.mean_tpr.iloc[-1] == 1
     assert (curve.mean_tpr.diff().dropna() >= -1e-12).all()
     assert ((curve.lower <= curve.mean_tpr + 1e-12) & (curve.mean_tpr <= curve.upper + 1e-12)).all()
+    assert curve.mean_tpr.mean() > 0.5
+
+
+def test_hourly_importance(spark, sf_small):
     imp = jobs.hourly_feature_importance(spark, sf_small).toPandas()
     assert set(imp.feature) <= set(fe.HOURLY_FEATURES) and len(imp) > 0
