@@ -11,6 +11,7 @@ import pytest
 
 from conftest import duck
 from peakcast import jobs
+from peakcast.plans import forecast_feeds as ff
 
 
 def local(tag):
@@ -216,7 +217,6 @@ def test_forecast_accuracy(spark, sf_small):
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_weather_feed_sql(spark, request, which, name):
     from conftest import assert_same
-    from peakcast.plans import forecast_feeds as ff
     tables_dir = request.getfixturevalue(which)
     sql = {"weather_forecast_check": ff.WEATHER_FORECAST_CHECK_SQL, "weather_api_range": ff.WEATHER_API_RANGE_SQL}[name]
     assert_same(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), sql)
@@ -247,7 +247,18 @@ def test_outlook_demand_matches_chosen_report(spark, sf_small):
         assert (g.horizon_max == top).all()
 
 
-@pytest.mark.parametrize("name", ["read_forecast_snapshot", "daily_scoring_table", "forecast_outlook"])
-def test_documents_are_parsed_once(spark, sf_small, name):
-    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+def test_documents_are_parsed_once(spark, sf_small):
+    plan = jobs.read_forecast_snapshot(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml") == 1
+
+
+@pytest.mark.parametrize("name", ["daily_scoring_table", "forecast_outlook"])
+def test_only_the_newest_documents_are_parsed(spark, sf_small, monkeypatch, name):
+    read, parse = [], ff.parsed_reports
+    monkeypatch.setattr(ff, "parsed_reports", lambda reports: read.append(reports.select("area_id", "file_name").collect()) or parse(reports))
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_xml" not in plan  # what was parsed has been written down
+    files = [r.file_name for rows in read for r in rows]
+    assert len(files) == len(set(files)) and len(read[0]) == len({r.area_id for r in read[0]})
+    issued = {(r[0], r[1]) for r in brute_reports(sf_small) if r[1] <= dt.date(2018, 12, 1)}
+    assert 0 < len(files) < len(issued)
