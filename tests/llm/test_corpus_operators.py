@@ -341,6 +341,40 @@ def test_long_comments_are_no_article():
     assert html_text.main_text(page, {}) == "Title one two three"
 
 
+@pytest.mark.parametrize("part", ["section id='related'", "div class='notice-board'", "div class='search-algorithms'", "div class='ad-hoc'"])
+def test_parts_of_an_article_named_like_surroundings_stay(part):
+    tag = part.split()[0]
+    page = f"<article><h1>Title</h1><p>one two three</p><{part}><h2>More</h2><p>four <a href='#'>five</a> six</p></{tag}><p>seven</p></article>"
+    assert html_text.main_text(page, {}) == "Title one two three More four five six seven"
+
+
+@pytest.mark.parametrize("part", ["section id='related'><a href='/x'>Read this next</a", "div class='notice'>We moved</div", "div class='ad-slot-2'>Buy now</div",
+                                  "div class='share'><a href='/y'>Post it</a", "div class='cookie-notice'>We use cookies</div"])
+def test_surroundings_inside_an_article_go(part):
+    tag = part.split()[0]
+    page = f"<article><h1>Title</h1><p>one two three</p><{part}></{tag}><p>four five</p></article>"
+    assert html_text.main_text(page, {}) == "Title one two three four five"
+
+
+def test_names_beside_marked_articles_are_learned(spark):
+    story = "<h1>Title</h1><p>one two three four five six</p><p>seven eight nine ten</p>"
+    box = "<div class='zq7'><p>Our shop has moved to a new street this week</p></div>"
+    pages = [f"{box}<article>{story}</article>"] * 5 + [f"<div>{story}</div>{box}"]
+    table = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    weights = html_text.learn_weights(table)
+    assert weights["name zq7"] < -html_text.TELLING
+    assert {r.text for r in html_text.extract(table, weights).collect()} == {"Title one two three four five six seven eight nine ten"}
+
+
+def test_best_run_matches_all_runs():
+    r = random.Random(8)
+    for _ in range(300):
+        scores = [r.choice([-3.0, -1.0, -0.5, 0.0, 1.0, 2.0]) for _ in range(r.randint(0, 12))]
+        start, end = html_text.best_run(scores)
+        best = max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=0.0)
+        assert sum(scores[start:end]) == max(best, 0.0)
+
+
 def test_marks_teach_weights_but_do_not_choose_the_text(spark):
     menu = "<title>Site name</title><nav><a href='/'>Menu item</a> <a href='/b'>Other item</a></nav>"
     story = "<h1>Title</h1><p>one two three four five six</p><p>seven eight nine ten</p>"
