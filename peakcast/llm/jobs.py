@@ -39,11 +39,11 @@ def toxicity_weights(spark: SparkSession, tables_dir: str, docs: DataFrame | Non
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, learned from other documents' labels."""
+    """Each document's probability of being toxic, learned from other documents' labels, and its worst sentence."""
     weights = toxicity_weights(spark, tables_dir)
     scores = toxicity.score_documents(_documents(spark, tables_dir), weights)
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
-                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "worst_sentence", "sentence_score")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

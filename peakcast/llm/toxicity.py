@@ -22,12 +22,14 @@ from peakcast.llm.texts import map_texts, utf8
 #: Hashed weights of words and of their beginnings; the last one is the bias.
 WEIGHTS = 1 << 18
 #: Lengths in bytes of the beginnings that count as features.
-BEGINNINGS = (5, 6, 7, 8)
+BEGINNINGS = (4, 5, 6)
 #: Labelled documents read of each class, at most.
 SAMPLE = 3000
 STEPS = 300
 #: Standard errors by which a feature's share of toxic documents must exceed its share of others.
 SIGNIFICANT = 5.0
+#: Weight of the squared weights in what training makes small.
+PENALTY = 1e-5
 #: Words whose scores a task remembers.
 REMEMBERED = 400_000
 BREAK = b"\x1f"
@@ -104,7 +106,7 @@ def fit_weights(texts: list[bytes | None], labels: np.ndarray, weights: np.ndarr
         slope = np.clip(slope[document] / (1 + np.exp(-z)), -50, 50)
         by_word = np.bincount(tokens, slope[sentence], len(ids))
         grad = np.append(np.bincount(feature, by_word[owner], WEIGHTS), slope.sum()) / len(texts)
-        grad[:-1] += 1e-5 * theta[:-1]
+        grad[:-1] += PENALTY * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         theta -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return theta
@@ -160,15 +162,31 @@ class WordScores(dict):
         return *noisy_or(scores.real, scores.imag > 0, float(self.weights[-1])), scores.imag > 0
 
 
+def sentence(words: list[bytes], ends: np.ndarray, i: int) -> str:
+    """Words of sentence ``i``, one space apart; ``ends`` says which words end one."""
+    starts = np.concatenate([[0], np.flatnonzero(ends[:-1]) + 1, [len(words)]])
+    return b" ".join(w for w in words[starts[i]:starts[i + 1]] if w != BREAK).decode()
+
+
 def score_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id, score`` for every row; null and empty texts score zero."""
+    """``doc_id, score, worst_sentence, sentence_score`` for every row.
+
+    The worst sentence is the first with the highest score.  Null and empty texts
+    score zero and have none.
+    """
     known = WordScores(weights)
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        scores = [known.document(sentence_words(t))[0] for t in utf8(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        found = []
+        for text in utf8(batch.column(1)):
+            words = sentence_words(text)
+            score, scores, ends = known.document(words)
+            worst = int(scores.argmax()) if words else 0
+            found.append((score, sentence(words, ends, worst), float(scores[worst])) if words else (score, None, None))
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate([pa.float64(), pa.string(), pa.float64()])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "worst_sentence", "sentence_score"])
 
-    return map_texts(docs, ["doc_id", "text"], "doc_id long, score double", rows)
+    return map_texts(docs, ["doc_id", "text"], "doc_id long, score double, worst_sentence string, sentence_score double", rows)
 
 
 def offending_sentences(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
@@ -183,10 +201,8 @@ def offending_sentences(docs: DataFrame, weights: np.ndarray, threshold: float =
         for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
             words = sentence_words(text)
             _, scores, ends = known.document(words)
-            starts = np.concatenate([[0], np.flatnonzero(ends[:-1]) + 1, [len(words)]])
             for i in np.flatnonzero(scores >= threshold):
-                said = b" ".join(w for w in words[starts[i]:starts[i + 1]] if w != BREAK)
-                found.append((doc_id, int(i), float(scores[i]), said.decode()))
+                found.append((doc_id, int(i), float(scores[i]), sentence(words, ends, i)))
         names = ["doc_id", "sentence_no", "score", "sentence"]
         kinds = [pa.int64(), pa.int32(), pa.float64(), pa.string()]
         columns = zip(*found) if found else ((),) * 4

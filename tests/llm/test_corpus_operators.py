@@ -160,14 +160,34 @@ def test_toxic_words_are_learned_and_located(spark, docs, nothing):
     r.shuffle(rows)
     table = spark.createDataFrame([(i, t, int(y)) for i, t, y in rows], "doc_id long, text string, toxic int")
     weights = toxicity.train(table, table.where("doc_id < 300").select("doc_id", "toxic"))
-    scored = {x.doc_id: x.score for x in toxicity.score_documents(table, weights).collect()}
+    found = toxicity.score_documents(table, weights).collect()
+    scored = {x.doc_id: x.score for x in found}
+    assert all("grukfoo" in x.worst_sentence and x.sentence_score <= x.score + 1e-9 for x in found if x.score >= 0.5)
     assert all((scored[i] >= 0.5) == y for i, _, y in rows if i >= 300)
     located = toxicity.offending_sentences(table, weights).collect()
     assert located and all("grukfoo" in x.sentence for x in located)
     assert toxicity.drop_toxic(docs, weights).count() == docs.count()
+    blank = toxicity.score_documents(docs.where("doc_id in (100, 101, 104)"), weights).collect()
+    assert [(x.score, x.sentence_score or 0.0) for x in blank if x.doc_id != 104] == [(0.0, 0.0)] * 2 and len(blank) == 3
     assert toxicity.score_documents(nothing, toxicity.train(nothing, table.where("false"))).count() == 0
 
 
+def test_noisy_or_matches_a_product():
+    r = random.Random(5)
+    for _ in range(100):
+        n = r.randint(1, 12)
+        weights, ends = np.array([r.uniform(-3, 3) for _ in range(n)]), np.array([r.random() < 0.4 for _ in range(n)])
+        sums, clean = [0.0], 1.0
+        for i in range(n):
+            sums[-1] += weights[i]
+            if ends[i] and i < n - 1:
+                sums.append(0.0)
+        for z in sums:
+            clean *= 1 - 1 / (1 + np.exp(-(z - 2.0)))
+        score, by_sentence = toxicity.noisy_or(weights, ends, -2.0)
+        assert score == pytest.approx(1 - clean) and by_sentence == pytest.approx([1 / (1 + np.exp(2.0 - z)) for z in sums])
+
+
 def test_mix_meets_targets(docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs).collect()))
@@ -182,6 +202,16 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.share_targets([100, 100, 1000], [3, 1, 2], 1800) == [200, 200, 1400]
 
 
+def test_words_taken_come_near_the_targets(spark):
+    r = random.Random(6)
+    rows = [(i, " ".join(["w"] * r.randint(1, 60)), f"s{i * i % 7 % 4}") for i in range(2000)]
+    taken, target = Counter(), {}
+    for x in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[x.source] += x.copies * x.size
+        target[x.source] = x.target
+    assert len(target) > 2 and all(taken[s] == pytest.approx(t, rel=0.03) for s, t in target.items())
+
+
 def ranks():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
         return file.read()
@@ -202,10 +232,23 @@ def test_packing_is_whole_and_tight(docs, nothing):
     assert packing.pack_documents(nothing, ranks()).count() == 0
 
 
+def piece_model():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def test_token_totals_of_a_table(docs, nothing):
+    import sentencepiece
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
+    got = token_counts.count_tokens(docs, piece_model()).collect()
+    want = [(d.doc_id, len((d.text or "").encode()), len(pieces.encode(d.text or ""))) for d in docs.collect()]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert token_counts.count_tokens(nothing, piece_model()).count() == 0
+
+
 def test_prefix_counts_equal_encoding_again():
     import sentencepiece
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        model = file.read()
+    model = piece_model()
     counts, pieces = token_counts.PrefixCounts(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     r = random.Random(2)
     for text in ["", " ", "a  b ", "</s>x", *("".join(r.choice("ab \n▁é") for _ in range(25)) for _ in range(200)), *texts(4, 5)]:
@@ -215,7 +258,8 @@ def test_prefix_counts_equal_encoding_again():
         assert len(pieces.encode(text[:counts.longest_prefix(text, 7)])) <= 7
 
 
-def test_quality_counts_match_brute_force(docs, nothing):
+def test_quality_counts_match_brute_force(spark, docs, nothing):
+    docs = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(200, "#a *b* $5 & <c> 7% | d\n#\n#"), (201, "é# " * 40)], "doc_id long, text string"))
     rows = {(r.doc_id, r.n_words): r for r in quality.apply_rules(docs).collect()}
     for d in docs.collect():
         w = words(d.text)
@@ -223,7 +267,8 @@ def test_quality_counts_match_brute_force(docs, nothing):
         windows = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
         covered = {j for i in range(len(w) - 7) if windows[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)}
         r = rows[d.doc_id, len(w)]
-        assert (r.word_chars, r.n_dup_lines, r.n_repeat_words) == (sum(map(len, w)), len(lines) - len(set(lines)), len(covered))
+        symbols = sum(c in "#*$%&|<>" for c in d.text or "")
+        assert (r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (sum(map(len, w)), symbols, len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(w) < 20 or 100 * len(covered) > 30 * len(w)) and not (r.kept and r.base_failed)
     assert quality.apply_rules(nothing).count() == 0
 
