@@ -456,6 +456,11 @@ def peak_call_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.peak_call_review(_demand(spark, tables_dir), _forecast_rows(spark, tables_dir))
 
 
+def peak_day_chance(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_SCORING_DATE) -> DataFrame:
+    """How likely each upcoming day is to enter its area's five highest, judged by earlier forecasts' errors."""
+    return pr.peak_day_chance(_demand(spark, tables_dir), _forecast_rows(spark, tables_dir), as_of)
+
+
 def next_year_peak_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether classifiers of earlier years would have picked out each year's peak days."""
     return pr.next_year_peak_test(daily_training_table(spark, tables_dir), cl.DAILY_PARAMS)

@@ -63,6 +63,40 @@ def test_peak_calls_match_each_report(spark, request, which):
     assert all(r.precision == (r.hits / r.calls if r.calls else None) and r.recall == (r.hits / r.peaks if r.peaks else None) for r in got)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_chances_match_all_past_forecasts(spark, request, which):
+    tables_dir, as_of = request.getfixturevalue(which), dt.date(2018, 12, 10)
+    daily = {(a, d): m for a, d, m in duck(tables_dir).execute(
+        f"WITH {dr.CELLS_SQL} SELECT area_id, date, max(demand) FROM cells GROUP BY ALL").fetchall() if d < as_of}
+    issues, days = {}, {}
+    for r in jobs._forecast_rows(spark, tables_dir).collect():
+        if r.issue_date <= as_of:
+            issues[r.area_id] = max(issues.get(r.area_id, r.issue_date), r.issue_date)
+        if r.hour in range(1, 25) and r.demand is not None and r.date >= r.issue_date:
+            key = r.area_id, r.issue_date, r.date
+            days[key] = max(days.get(key, r.demand), r.demand)
+    past = [((d - i).days, f, daily[a, d]) for (a, i, d), f in days.items() if f > 0 and (a, d) in daily]
+    want = {}
+    for (a, i, d), f in days.items():
+        if issues.get(a) == i and d >= as_of:
+            highest = sorted((m for (b, e), m in daily.items() if b == a and e.year == d.year), reverse=True)
+            beat = highest[4] if len(highest) > 4 else None
+            pairs = [(p, m) for lead, p, m in past if lead == (d - i).days]
+            chance = 1.0 if beat is None else sum(f * m > beat * p for p, m in pairs) / len(pairs) if pairs else None
+            want[a, d] = ((d - i).days, f, beat, len(pairs), chance)
+    got = jobs.peak_day_chance(spark, tables_dir, as_of).collect()
+    assert want and len(got) == len(want)
+    for r in got:
+        assert tuple(r)[2:] == pytest.approx(want[r.area_id, r.date])
+
+
+def test_counts_above_break_no_ties(spark):
+    values = [(g, x) for g in (1, 2) for x in (0.0, 0.5, 0.5, 0.50001, 1.0, 3.0, 12.0, 40.0)] + [(1, 1.0)] * 50
+    queries = [(g, x, i) for i, (g, x) in enumerate((g, x) for g in (1, 2, 3) for x in (-1.0, 0.0, 0.5, 0.9, 1.0, 12.0, 39.0, float("inf")))]
+    got = pr.count_above(spark.createDataFrame(queries, "g int, ratio double, id int"), spark.createDataFrame(values, "g int, ratio double"), "g").collect()
+    assert {r.id: r.above for r in got} == {i: sum(h == g and y > x for h, y in values) for g, x, i in queries}
+
+
 def test_next_year_is_ranked_by_earlier_years(spark):
     day = F.expr("date_add(date '2015-01-01', cast(id % 1461 as int))")
     hot = F.dayofyear("date") % 73 == 10  # five days a year
