@@ -76,3 +76,8 @@ def test_fill_gaps_matches_numpy_interp(spark, odd_dir):
 def test_fill_gaps_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(jobs.fill_weather_gaps(spark, tables_dir), duck(tables_dir), wr.FILL_WEATHER_GAPS_SQL)
+
+
+def test_readings_are_not_broadcast(spark, sf_small, capsys):
+    jobs.area_weather_coverage(spark, sf_small).explain()
+    assert "SortMergeJoin [station_id" in capsys.readouterr().out
