@@ -262,3 +262,8 @@ def test_only_the_newest_documents_are_parsed(spark, sf_small, monkeypatch, name
     assert len(files) == len(set(files)) and len(read[0]) == len({r.area_id for r in read[0]})
     issued = {(r[0], r[1]) for r in brute_reports(sf_small) if r[1] <= dt.date(2018, 12, 1)}
     assert 0 < len(files) < len(issued)
+
+
+def test_forecast_hours_are_not_broadcast(spark, sf_small, capsys):
+    jobs.forecast_accuracy(spark, sf_small).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
