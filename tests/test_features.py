@@ -72,3 +72,20 @@ def test_literal_mean_and_rolled_hour_24(spark, sf_small):
 
 def test_hourly_series_long_sql(spark, odd_dir):
     assert_same(jobs.hourly_series_long(spark, odd_dir), duck(odd_dir), fe.HOURLY_SERIES_LONG_SQL)
+
+
+def test_hours_are_shuffled_before_they_become_wide_days(spark):
+    """The pivot starts and ends in one task; its half-filled rows of a day never cross the network."""
+    demand = spark.range(48).selectExpr(
+        "id div 48 + 1 as area_id", "1L as zone_id", "date_add(date'2018-01-01', cast(id div 24 as int)) as date",
+        "cast(id % 24 + 1 as int) as hour", "cast(id as double) as demand")
+    weather = spark.range(48).selectExpr(
+        "id div 48 + 7 as station_id", "cast(timestamp'2018-01-01' + make_dt_interval(0, cast(id as int)) as timestamp_ntz) as ts",
+        "cast(id as double) as temp", "50d as hum", "1000d as press")
+    areas = spark.sql("select 1L as area_id, 7L as station_id")
+    table = fe.daily_training_table(demand, weather, areas)
+    plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("partial_avg(CASE" in line for line in plan)
+    assert not [line for above, line in zip(plan, plan[1:]) if "Exchange" in above and "partial_avg(CASE" in line]
+    assert [(r["demand_1"], r["demand_24"], r["temp_0"], r["temp_23"]) for r in table.orderBy("date").collect()] == [
+        (0, 23, 0, 23), (24, 47, 24, 47)]
