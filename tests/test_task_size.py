@@ -12,6 +12,7 @@ from peakcast.plans import classifier as cl
 LIMIT = 500
 JOBS = [
     "scoring_feature_check",
+    "next_year_peak_test",
 ]
 
 
