@@ -13,6 +13,7 @@ LIMIT = 500
 JOBS = [
     "scoring_feature_check",
     "next_year_peak_test",
+    "peak_risk_replay",
 ]
 
 
