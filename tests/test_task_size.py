@@ -14,6 +14,7 @@ JOBS = [
     "scoring_feature_check",
     "next_year_peak_test",
     "peak_risk_replay",
+    "monthly_peak_summary",
 ]
 
 
