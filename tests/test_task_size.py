@@ -15,6 +15,7 @@ JOBS = [
     "next_year_peak_test",
     "peak_risk_replay",
     "monthly_peak_summary",
+    "label_peak_hours",
 ]
 
 
