@@ -16,6 +16,7 @@ JOBS = [
     "peak_risk_replay",
     "monthly_peak_summary",
     "label_peak_hours",
+    "peak_call_review",
 ]
 
 
