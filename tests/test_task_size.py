@@ -17,6 +17,7 @@ JOBS = [
     "monthly_peak_summary",
     "label_peak_hours",
     "peak_call_review",
+    "peak_day_chance",
 ]
 
 
