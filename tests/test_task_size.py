@@ -18,6 +18,7 @@ JOBS = [
     "label_peak_hours",
     "peak_call_review",
     "peak_day_chance",
+    "peak_days_by_year",
 ]
 
 
