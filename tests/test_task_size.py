@@ -19,6 +19,7 @@ JOBS = [
     "peak_call_review",
     "peak_day_chance",
     "peak_days_by_year",
+    "peak_hour_histogram",
 ]
 
 
