@@ -20,6 +20,7 @@ JOBS = [
     "peak_day_chance",
     "peak_days_by_year",
     "peak_hour_histogram",
+    "auc_summary",
 ]
 
 
