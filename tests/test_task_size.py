@@ -21,6 +21,7 @@ JOBS = [
     "peak_days_by_year",
     "peak_hour_histogram",
     "auc_summary",
+    "class_balance",
 ]
 
 
