@@ -22,6 +22,7 @@ JOBS = [
     "peak_hour_histogram",
     "auc_summary",
     "class_balance",
+    "stratified_folds",
 ]
 
 
