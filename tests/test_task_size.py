@@ -23,6 +23,7 @@ JOBS = [
     "auc_summary",
     "class_balance",
     "stratified_folds",
+    "temperature_sensitivity",
 ]
 
 
