@@ -24,6 +24,7 @@ JOBS = [
     "class_balance",
     "stratified_folds",
     "temperature_sensitivity",
+    "mean_roc",
 ]
 
 
