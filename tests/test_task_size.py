@@ -25,6 +25,7 @@ JOBS = [
     "stratified_folds",
     "temperature_sensitivity",
     "mean_roc",
+    "peak_day_weather_contrast",
 ]
 
 
