@@ -26,6 +26,7 @@ JOBS = [
     "temperature_sensitivity",
     "mean_roc",
     "peak_day_weather_contrast",
+    "roc_by_fold",
 ]
 
 
