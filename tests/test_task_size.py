@@ -27,6 +27,7 @@ JOBS = [
     "mean_roc",
     "peak_day_weather_contrast",
     "roc_by_fold",
+    "roc_on_grid",
 ]
 
 
